@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast import spec
 from panelcast.functions.numeric import col_of
@@ -31,7 +32,7 @@ def is_model_code(c: Column | str, pattern: str = spec.MODEL_CODE_PATTERN) -> Co
     return F.coalesce(c.rlike(pattern), F.lit(False))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 

@@ -39,7 +39,8 @@ sales_valid AS (
 clean_sales AS (
   SELECT province, adcode, model, bodyType, regYear, regMonth, mt, salesVolume, loaded_at
   FROM (SELECT *, row_number() OVER (PARTITION BY adcode, model, regYear, regMonth
-                   ORDER BY loaded_at DESC, salesVolume DESC, bodyType ASC NULLS LAST) AS rn
+                   ORDER BY loaded_at DESC, salesVolume DESC, bodyType ASC NULLS LAST,
+                            province ASC NULLS LAST) AS rn
         FROM sales_valid)
   WHERE rn = 1
 )"""
@@ -57,7 +58,7 @@ search_valid AS (
 clean_search AS (
   SELECT province, adcode, model, regYear, regMonth, mt, popularity, loaded_at
   FROM (SELECT *, row_number() OVER (PARTITION BY adcode, model, regYear, regMonth
-                   ORDER BY loaded_at DESC, popularity DESC) AS rn
+                   ORDER BY loaded_at DESC, popularity DESC, province ASC NULLS LAST) AS rn
         FROM search_valid)
   WHERE rn = 1
 )"""

@@ -173,7 +173,8 @@ SALES = FeedRules(
         (REASON_BAD_PERIOD, _period_ok(spec.HISTORY_YEARS)),
         (REASON_BAD_VALUE, _non_negative_count("salesVolume")),
     ],
-    order=lambda: latest_first("loaded_at") + larger_first("salesVolume") + smaller_first("bodyType", text=True),
+    order=lambda: (latest_first("loaded_at") + larger_first("salesVolume") + smaller_first("bodyType", text=True)
+                   + smaller_first("province", text=True)),
 )
 
 SEARCH = FeedRules(
@@ -187,7 +188,7 @@ SEARCH = FeedRules(
         (REASON_BAD_PERIOD, _period_ok(spec.HISTORY_YEARS)),
         (REASON_BAD_VALUE, _non_negative_count("popularity")),
     ],
-    order=lambda: latest_first("loaded_at") + larger_first("popularity"),
+    order=lambda: latest_first("loaded_at") + larger_first("popularity") + smaller_first("province", text=True),
 )
 
 REPLIES = FeedRules(
