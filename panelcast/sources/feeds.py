@@ -67,6 +67,12 @@ def latest_first(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.coalesce(-micros, F.lit(0).cast("bigint"))]
 
 
+def earliest_first(c: str) -> list[Column]:
+    """Earlier timestamps first; NULL timestamps last."""
+    micros = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{c}`)")
+    return [F.col(c).isNull(), F.coalesce(micros, F.lit(0).cast("bigint"))]
+
+
 def larger_first(c: str) -> list[Column]:
     """Larger numbers first; NULLs last."""
     return [F.col(c).isNull(), F.coalesce(-F.col(c), F.lit(0))]
