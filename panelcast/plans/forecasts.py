@@ -19,7 +19,7 @@ from panelcast.operators import metrics
 from panelcast.operators import panel as panel_ops
 from panelcast.plans.ingest import CLEAN_SALES_CTES, LATEST_FORECASTS_CTES
 from panelcast.plans.panel import PANEL_CTES, build_panel
-from panelcast.session import new_run_dir
+from panelcast.session import checkpoint, new_run_dir
 from panelcast.sources import feeds
 from panelcast.sources.feeds import read_named, write_table
 
@@ -179,6 +179,11 @@ def latest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.clean_feed(spark, tables_dir, "forecasts")
 
 
+def stored_latest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest forecasts materialised once, for jobs that read them several times."""
+    return checkpoint(latest_forecasts(spark, tables_dir))
+
+
 def validation_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation-month forecasts with their clean actuals; forecasts as counts."""
     sales = ens.validation_months(feeds.clean_feed(spark, tables_dir, "sales"))
@@ -253,7 +258,8 @@ def align_validation_forecasts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def widen_forecasts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per request id with the six horizon forecasts; writes one wide file per recipe."""
-    wide = ens.widen_by_id(latest_forecasts(spark, tables_dir), read_named(spark, tables_dir, "forecast_requests"))
+    wide = checkpoint(ens.widen_by_id(latest_forecasts(spark, tables_dir),
+                                      read_named(spark, tables_dir, "forecast_requests")))
     out_dir = out_dir or new_run_dir(spark, "widen_forecasts")
     for r in spec.RECIPES:
         cols = [spec.forecast_column(r, v) for v in spec.VARIANTS]
@@ -313,8 +319,8 @@ def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def blend_recipe_variants(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per recipe, the blended integer forecast of each request; writes the submissions."""
     requests = read_named(spark, tables_dir, "forecast_requests")
-    fc = latest_forecasts(spark, tables_dir)
-    blended = ens.blend_recipes(fc, requests)
+    fc = checkpoint(ens.horizon_months(latest_forecasts(spark, tables_dir)))
+    blended = checkpoint(ens.blend_recipes(fc, requests))
     out_dir = out_dir or new_run_dir(spark, "blend")
     from panelcast.sources.sinks import write_submission, write_wide_forecasts
     wide = ens.widen_by_id(fc, requests)
@@ -328,9 +334,10 @@ def blend_recipe_variants(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def stack_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(training rows, wide horizon forecasts by request id) for the linear stack."""
-    aligned = align_validation_forecasts(spark, tables_dir)
-    train = ens.stack_training_rows(aligned)
-    wide = ens.widen_by_id(latest_forecasts(spark, tables_dir), read_named(spark, tables_dir, "forecast_requests"))
+    fc = stored_latest_forecasts(spark, tables_dir)
+    aligned = ens.align_validation(feeds.clean_feed(spark, tables_dir, "sales"), fc)
+    train = checkpoint(ens.stack_training_rows(aligned))
+    wide = ens.widen_by_id(fc, read_named(spark, tables_dir, "forecast_requests"))
     return train, wide
 
 
@@ -349,5 +356,6 @@ def stack_recipes(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out_dir = out_dir or new_run_dir(spark, "stack")
     from panelcast.sources.sinks import write_submission
     write_submission(out, f"{out_dir}/stacked", stamp=False)
+    out = spark.read.schema("id bigint, forecastVolum bigint").option("header", "true").csv(f"{out_dir}/stacked")
     write_table(ens.stack_weights_table(spark, intercept, weights, n), f"{out_dir}/weights")
     return out

@@ -18,6 +18,7 @@ from panelcast.plans.ingest import (CLEAN_REPLIES_CTES, CLEAN_SALES_CTES, CLEAN_
                                     check_requests)
 from panelcast.sources import feeds
 from panelcast.sources.feeds import SALES, read_named
+from panelcast.session import checkpoint
 
 # ------------------------------------------------------------------ reference SQL
 
@@ -132,23 +133,34 @@ def clean_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {f: feeds.clean_feed(spark, tables_dir, f) for f in ("sales", "search", "replies")}
 
 
-def build_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = clean_tables(spark, tables_dir)
+def build_enriched(spark: SparkSession, tables_dir: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    t = tables or clean_tables(spark, tables_dir)
     return panel_ops.enrich(t["sales"], t["search"], t["replies"])
 
 
-def build_cleaned_history(spark: SparkSession, tables_dir: str, approx: bool = False) -> DataFrame:
-    """Enriched history with side-signal outliers replaced by the midhinge."""
-    enriched = build_enriched(spark, tables_dir)
+def build_cleaned_history(spark: SparkSession, tables_dir: str, approx: bool = False,
+                          tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Enriched history with side-signal outliers replaced by the midhinge.
+
+    The enriched rows are read twice (statistics, then replacement), so
+    they are materialised once in the checkpoint folder.
+    """
+    enriched = checkpoint(build_enriched(spark, tables_dir, tables))
     stats = clean_ops.collect_stats(clean_ops.signal_quartiles(enriched, approx=approx))
     out = clean_ops.replace_outliers(enriched, stats)
     return out.select("adcode", "model", "regYear", "regMonth", "mt", "salesVolume", *spec.SIGNALS)
 
 
 def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 28-month panel: cleaned history plus valid requests, one body type per model."""
-    sales = feeds.clean_feed(spark, tables_dir, "sales")
-    history = build_cleaned_history(spark, tables_dir)
+    """The 28-month panel: cleaned history plus valid requests, one body type per model.
+
+    Clean sales feed three consumers (enrichment, body types, request
+    history), so they are materialised once.
+    """
+    tables = clean_tables(spark, tables_dir)
+    tables["sales"] = checkpoint(tables["sales"])
+    sales = tables["sales"]
+    history = build_cleaned_history(spark, tables_dir, tables=tables)
     requests = check_requests(read_named(spark, tables_dir, "forecast_requests"), sales)
     return panel_ops.append_horizon(history, requests, panel_ops.first_body_type(sales))
 
