@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelcast import spec
 from panelcast.functions.calendar import year_month_sum
 from panelcast.functions.numeric import to_count
+from panelcast.operators.joins import join_small
 
 ENRICHED_COLUMNS = ("adcode", "model", "province", "bodyType", "regYear", "regMonth", "mt",
                     "salesVolume", "popularity", "carCommentVolum", "newsReplyVolum")
@@ -74,7 +75,7 @@ def append_horizon(history: DataFrame, requests: DataFrame, body_types: DataFram
         F.lit(None).cast("bigint").alias("salesVolume"),
         *[F.lit(None).cast("double").alias(s) for s in spec.SIGNALS])
     panel = hist.unionByName(future)
-    panel = panel.join(body_types.select("model", "bodyType"), "model", "left")
+    panel = join_small(panel, body_types.select("model", "bodyType"), ["model"], "left")
     return panel.withColumn("date_", year_month_sum()).select(*PANEL_COLUMNS)
 
 
