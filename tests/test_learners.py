@@ -91,3 +91,14 @@ def test_stack_copes_with_identical_inputs(spark):
     intercept, weights, _ = fit_stack(df, ["a", "b"], "y")
     assert intercept == pytest.approx(1.0, abs=1e-4)
     assert sum(weights) == pytest.approx(2.0, abs=1e-4)
+
+
+def test_chunked_gamma_prediction_equals_one_pass(spark):
+    data = _seasonal(spark, n_series=8).withColumn("label", F.log1p("y"))
+    p = learn.BoostParams(max_rounds=5, depth=2, rate=0.5, patience=2, refit_extra=1, loss="gamma",
+                          target="log1p", seed=9)
+    model = learn.fit_gamma(data, p, track_train=False).model
+    one = {r.s * 100 + r.mt: r._F for r in model.raw(data, chunk=50).select("s", "mt", "_F").collect()}
+    chunked = {r.s * 100 + r.mt: r._F for r in model.raw(data, chunk=2).select("s", "mt", "_F").collect()}
+    assert one.keys() == chunked.keys()
+    assert all(abs(one[k] - chunked[k]) < 1e-12 for k in one)
