@@ -109,3 +109,29 @@ def holiday_distance(year: Column | str = "regYear", month: Column | str = "regM
     last = F.when(after, m - h).otherwise(before_last)
     nxt = F.when(after, F.lit(12.0) - m + h_next).otherwise(h - m)
     return F.struct(last.alias("last"), nxt.alias("next"))
+
+
+def wall_clock_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock (TIMESTAMP_NTZ) value.
+
+    Computed from the date and time fields, so it never depends on the
+    session time zone (a zone-bound difference shifts times that fall in a
+    daylight-saving gap).
+    """
+    c = col_of(c)
+    days = F.unix_date(F.to_date(c)).cast("bigint")
+    return (days * F.lit(86_400_000_000) + F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(c).cast("bigint") * F.lit(60_000_000)
+            + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint"))
+
+
+def month_end(year: Column | str = "regYear", month: Column | str = "regMonth") -> Column:
+    """First instant of the month after (year, month), as a wall-clock timestamp."""
+    y, m = col_of(year), col_of(month)
+    return F.make_timestamp_ntz(y + (m == 12).cast("int"), m % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
+def days_after_month_end(c: Column | str = "loaded_at", year: Column | str = "regYear",
+                         month: Column | str = "regMonth") -> Column:
+    """Fractional days from the end of the row's month to the wall-clock time ``c``."""
+    return (wall_clock_micros(c) - wall_clock_micros(month_end(year, month))) / F.lit(86_400_000_000.0)

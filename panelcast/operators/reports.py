@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast import spec
+from panelcast.functions.calendar import days_after_month_end
 from panelcast.sources.feeds import FeedRules, row_outcomes
 
 # Integer types from narrowest to widest, with their bounds.
@@ -59,15 +60,9 @@ def signal_matches(sales: DataFrame, search: DataFrame, replies: DataFrame) -> D
         F.count(F.when(has_p & ~has_s, 1)).alias("search_only"))
 
 
-def month_end(year: str = "regYear", month: str = "regMonth") -> Column:
-    """First instant of the following month."""
-    y, m = F.col(year), F.col(month)
-    return F.make_timestamp_ntz(y + (m == 12).cast("int"), m % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-
-
 def delay_days(c: str = "loaded_at") -> Column:
     """Fractional days between the end of the row's month and ``c``."""
-    return F.timestamp_diff("MICROSECOND", month_end(), F.col(c)) / F.lit(86_400_000_000.0)
+    return days_after_month_end(c)
 
 
 def late_rows(arrivals: DataFrame, threshold_days: float = 30.0) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast import spec
-from panelcast.functions.calendar import period_index
+from panelcast.functions.calendar import period_index, wall_clock_micros
 from panelcast.functions.codes import ASCII_ONLY, is_model_code, nfc, nfc_lookup, normalise_code
 from panelcast.functions.numeric import nan_to_null
 from panelcast.sources.schemas import TABLE_SCHEMAS
@@ -58,19 +58,14 @@ def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # Each helper returns fields of an ordering struct in which the smaller value
 # wins. No field is ever NULL, so struct comparison is total.
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def latest_first(c: str) -> list[Column]:
     """Later timestamps first; NULL timestamps last."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{c}`)")
-    return [F.col(c).isNull(), F.coalesce(-micros, F.lit(0).cast("bigint"))]
+    return [F.col(c).isNull(), F.coalesce(-wall_clock_micros(c), F.lit(0).cast("bigint"))]
 
 
 def earliest_first(c: str) -> list[Column]:
     """Earlier timestamps first; NULL timestamps last."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{c}`)")
-    return [F.col(c).isNull(), F.coalesce(micros, F.lit(0).cast("bigint"))]
+    return [F.col(c).isNull(), F.coalesce(wall_clock_micros(c), F.lit(0).cast("bigint"))]
 
 
 def larger_first(c: str) -> list[Column]:

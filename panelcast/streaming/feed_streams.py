@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast import spec
+from panelcast.functions.calendar import days_after_month_end
 from panelcast.operators import metrics
 from panelcast.operators.panel import enrich
 from panelcast.session import is_complete, new_run_dir, path_exists
@@ -51,16 +52,9 @@ def run_until_drained(stream: DataFrame, checkpoint_dir: str, on_batch: Callable
     query.awaitTermination()
 
 
-def month_end(year: str = "regYear", month: str = "regMonth"):
-    """First instant of the month after (year, month), as a wall-clock timestamp."""
-    y, m = F.col(year), F.col(month)
-    return F.make_timestamp_ntz(y + (m == 12).cast("int"), m % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-
-
 def delay_days(c: str = "loaded_at"):
     """Fractional days from the end of the row's month to ``c``."""
-    micros = F.timestamp_diff("MICROSECOND", month_end(), F.col(c))
-    return micros / F.lit(86_400_000_000.0)
+    return days_after_month_end(c)
 
 
 # ------------------------------------------------------------------ clean-table upsert

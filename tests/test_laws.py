@@ -24,6 +24,7 @@ def test_ingest_ignores_order_and_partitioning(spark, odd_dir):
 
 def test_ingest_ignores_model_case_spaces_and_unicode_form(spark, small_dir):
     raw = read_named(spark, small_dir, "sales_monthly")
+    # Padded upper-case codes and decomposed names are made up for the test.
     nfd = F.udf(lambda s: None if s is None else unicodedata.normalize("NFD", s), "string")
     messy = (raw.withColumn("model", F.concat(F.lit("  "), F.upper("model"), F.lit(" ")))
              .withColumn("province", nfd("province")))

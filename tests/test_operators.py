@@ -219,3 +219,20 @@ def test_month_end_delay(spark):
     df = spark.createDataFrame([(2016, 12, "2017-01-31 12:00:00")], "regYear int, regMonth int, t string")
     df = df.withColumn("loaded_at", F.col("t").cast("timestamp_ntz"))
     assert df.select(rep.delay_days()).first()[0] == pytest.approx(30.5)
+
+
+def test_arrival_order_ignores_the_session_time_zone(spark):
+    from panelcast.functions.calendar import wall_clock_micros
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2016-03-13 does not exist in that zone; wall-clock order must still hold.
+        times = ["2016-03-13 01:30:00", "2016-03-13 02:30:00", "2016-03-13 03:10:00"]
+        df = spark.createDataFrame([(t,) for t in times], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+        got = [r[0] for r in df.select(wall_clock_micros("t")).collect()]
+        assert got == sorted(got) and got[1] - got[0] == 3_600_000_000
+        d = spark.createDataFrame([(2016, 2, "2016-04-05 00:00:00")], "regYear int, regMonth int, t string")
+        d = d.withColumn("loaded_at", F.col("t").cast("timestamp_ntz"))
+        assert d.select(rep.delay_days()).first()[0] == pytest.approx(35.0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
