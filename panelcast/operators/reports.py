@@ -43,6 +43,25 @@ def series_gaps(clean_sales: DataFrame, last_mt: int = spec.HISTORY_LAST_MT) ->
                       (F.col("last_mt") == last_mt).alias("reaches_end"))
 
 
+def yoy_growth(clean_sales: DataFrame, first_year: int = 2016, second_year: int = 2017) -> DataFrame:
+    """Per series: sales of the calendar months present in both years, and their growth ratio.
+
+    Only months with a row in both years count, so gaps and mid-span starts
+    do not distort the ratio; growth is NULL when the first year's sum is 0.
+    """
+    y1 = clean_sales.where(F.col("regYear") == first_year).select(
+        *spec.SERIES_KEYS, "regMonth", F.col("salesVolume").alias("_a"))
+    y2 = clean_sales.where(F.col("regYear") == second_year).select(
+        *spec.SERIES_KEYS, "regMonth", F.col("salesVolume").alias("_b"))
+    pairs = y1.join(y2, [*spec.SERIES_KEYS, "regMonth"], "inner")
+    agg = pairs.groupBy(*spec.SERIES_KEYS).agg(
+        F.count(F.lit(1)).cast("int").alias("months_both"),
+        F.sum("_a").cast("bigint").alias("sales_first"),
+        F.sum("_b").cast("bigint").alias("sales_second"))
+    return agg.withColumn("growth", F.try_divide(F.col("sales_second").cast("double"),
+                                                 F.col("sales_first").cast("double")))
+
+
 def signal_matches(sales: DataFrame, search: DataFrame, replies: DataFrame) -> DataFrame:
     """Per month: clean sales rows, those with a search and a reply row, and search rows without sales."""
     key = list(spec.SALES_KEY)

@@ -36,6 +36,14 @@ SELECT regYear, regMonth, count(*) FILTER (WHERE has_s) AS sales_rows,
        count(*) FILTER (WHERE has_p AND NOT has_s) AS search_only
 FROM both_sides GROUP BY regYear, regMonth"""
 
+YOY_GROWTH_BY_SERIES_SQL = f"""WITH {CLEAN_SALES_CTES}
+SELECT a.adcode, a.model, CAST(count(*) AS INTEGER) AS months_both, CAST(sum(a.salesVolume) AS BIGINT) AS sales_first,
+       CAST(sum(b.salesVolume) AS BIGINT) AS sales_second,
+       CASE WHEN sum(a.salesVolume) = 0 THEN NULL ELSE sum(b.salesVolume) / sum(a.salesVolume) END AS growth
+FROM clean_sales a JOIN clean_sales b
+  ON a.adcode = b.adcode AND a.model = b.model AND a.regMonth = b.regMonth AND a.regYear = 2016 AND b.regYear = 2017
+GROUP BY a.adcode, a.model"""
+
 LATE_ROWS_BY_PERIOD_SQL = """WITH arrivals AS (
   SELECT 'sales' AS feed, regYear, regMonth, loaded_at FROM sales_monthly
   UNION ALL SELECT 'search', regYear, regMonth, loaded_at FROM search_monthly
@@ -115,6 +123,11 @@ def series_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.series_gaps(feeds.clean_feed(spark, tables_dir, "sales"))
 
 
+def yoy_growth_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: 2017 over 2016 sales on the calendar months present in both years."""
+    return rep.yoy_growth(feeds.clean_feed(spark, tables_dir, "sales"))
+
+
 def signal_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month: how many clean registration rows find their side signals, and orphan search rows."""
     t = {f: feeds.clean_feed(spark, tables_dir, f) for f in ("sales", "search", "replies")}
