@@ -21,13 +21,13 @@ def clean_sales(spark, tables_dir):
 
 
 def test_batch_merge_resumes_and_ignores_replays(spark, small_dir, scratch):
-    raw = read_named(spark, small_dir, "sales_monthly")
+    raw = batches.stage_by_arrival(spark, read_named(spark, small_dir, "sales_monthly"), f"{scratch}/arrivals")
     store = UpsertStore.for_feed(spark, f"{scratch}/store", SALES)
     first = batches.apply_batches(spark, raw, store, stop_after=5)
     assert len(first) == 5
     # Replaying an applied batch changes nothing.
     b = first[2]
-    assert store.apply(raw.where(batches.arrival_month() == b), b) == []
+    assert store.apply(batches.batch_of(raw, b), b) == []
     rest = batches.apply_batches(spark, raw, store)
     assert set(first).isdisjoint(rest)
     assert as_multiset(store.read().collect()) == as_multiset(clean_sales(spark, small_dir).collect())
