@@ -275,9 +275,10 @@ def write_validation_files(spark: SparkSession, tables_dir: str, out_dir: str |
             .select("recipe", "variant", "adcode", "model", "mt",
                     to_count("forecastVolum").alias("forecastVolum"), "salesVolume"))
     out_dir = out_dir or new_run_dir(spark, "validation_files")
-    write_table(rows, out_dir, ("recipe", "variant"))
-    return spark.read.parquet(out_dir).select(
-        "recipe", "variant", "adcode", "model", "mt", "forecastVolum", "salesVolume")
+    rows = checkpoint(rows)
+    from panelcast.sources.sinks import write_validation
+    write_validation(rows, out_dir)
+    return rows
 
 
 def scale_forecast_steps(spark: SparkSession, tables_dir: str, recipe: str = "b",

@@ -43,9 +43,6 @@ def write_validation(df: DataFrame, path: str, partition_by: Sequence[str] = ("r
     return _csv(df, path, partition_by)
 
 
-WIDE_SCHEMA_PREFIX = "forecastVolum_"
-
-
 def read_forecast_files(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Read forecast CSV files with a declared schema: ``id`` then DOUBLE forecast columns."""
     schema = T.StructType([T.StructField("id", T.LongType())]

@@ -85,3 +85,17 @@ def test_scaled_feedback_is_read_by_later_steps(spark, scratch):
     fed = {r.step: r.forecastVolum for r in out.collect()}
     # step 1: mean(100, 100) = 100 -> 98.0; step 2: only mt 25 exists -> 98 * 1.02
     assert fed[1] == 98.0 and abs(fed[2] - 99.96) < 1e-9 and fed[3] == 100.0
+
+
+def test_forecast_files_round_trip(spark, scratch):
+    from panelcast.sources.sinks import read_forecast_files, write_submission, write_wide_forecasts
+    cols = ["forecastVolum_a_ad_ry_mean", "forecastVolum_a_md_ry_mean"]
+    wide = spark.createDataFrame([(1, 2.5, None), (2, -1.0, 7.25)], "id bigint, " + ", ".join(f"{c} double" for c in cols))
+    write_wide_forecasts(wide, f"{scratch}/wide")
+    back = read_forecast_files(spark, [f"{scratch}/wide"], cols)
+    assert as_multiset(back.collect()) == as_multiset(wide.collect())
+    sub = spark.createDataFrame([(1, 3), (2, 0)], "id bigint, forecastVolum bigint")
+    path = write_submission(sub, f"{scratch}/result", stamp=True)
+    assert os.path.basename(path).startswith("result_")
+    again = spark.read.schema("id bigint, forecastVolum bigint").option("header", "true").csv(path)
+    assert as_multiset(again.collect()) == as_multiset(sub.collect())
