@@ -98,13 +98,16 @@ def stack_training_rows(aligned: DataFrame, cols: Sequence[str] = spec.FORECAST_
 
 
 def fit_stack(train: DataFrame, cols: Sequence[str] = spec.FORECAST_COLUMNS,
-              label: str = "salesVolume") -> tuple[float, list[float], int]:
+              label: str = "salesVolume") -> tuple[float | None, list[float | None], int]:
     """Least squares with an intercept, no bound or penalty: (intercept, weights, rows).
 
     MLlib's normal-equation solver aggregates the Gram matrix in one pass;
     for exactly collinear inputs it falls back to an iterative solver, and
-    any least-squares solution is then acceptable.
+    any least-squares solution is then acceptable. Without training rows
+    the weights are undefined (None).
     """
+    if train.limit(1).count() == 0:
+        return None, [None] * len(cols), 0
     vec = VectorAssembler(inputCols=list(cols), outputCol="_x").transform(
         train.select(*[F.col(c).cast("double") for c in cols], F.col(label).cast("double").alias("_y")))
     lr = LinearRegression(featuresCol="_x", labelCol="_y", solver="normal", regParam=0.0,
@@ -117,12 +120,16 @@ def stack_weights_table(spark: SparkSession, intercept: float, weights: Sequence
                         cols: Sequence[str] = spec.FORECAST_COLUMNS) -> DataFrame:
     """(term, weight, n_rows) rows of a fitted stack."""
     rows = [("intercept", intercept, n_rows)] + [(c, w, n_rows) for c, w in zip(cols, weights)]
+    rows = [(t, None if w is None else float(w), n) for t, w, n in rows]
     return spark.createDataFrame(rows, "term string, weight double, n_rows bigint")
 
 
 def apply_stack(df: DataFrame, intercept: float, weights: Sequence[float],
                 cols: Sequence[str] = spec.FORECAST_COLUMNS) -> Column:
-    """The stacked forecast, rounded half to even and not floored; NULL if an input is missing."""
+    """The stacked forecast, rounded half to even and not floored; NULL if an input is missing
+    or the stack has no weights."""
+    if intercept is None:
+        return F.lit(None).cast("bigint")
     total = F.lit(intercept)
     for c, w in zip(cols, weights):
         total = total + F.lit(w) * F.col(c).cast("double")

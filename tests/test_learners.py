@@ -102,3 +102,11 @@ def test_chunked_gamma_prediction_equals_one_pass(spark):
     chunked = {r.s * 100 + r.mt: r._F for r in model.raw(data, chunk=2).select("s", "mt", "_F").collect()}
     assert one.keys() == chunked.keys()
     assert all(abs(one[k] - chunked[k]) < 1e-12 for k in one)
+
+
+def test_stack_without_training_rows_gives_null_forecasts(spark):
+    empty = spark.createDataFrame([], "a double, b double, y double")
+    intercept, weights, n = fit_stack(empty, ["a", "b"], "y")
+    assert (intercept, weights, n) == (None, [None, None], 0)
+    df = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
+    assert df.select(apply_stack(df, intercept, weights, ["a", "b"])).first()[0] is None
