@@ -102,7 +102,7 @@ def mixed_documents(docs: DataFrame, source_col: str = "source", text_col: str =
     start = F.concat_ws("", F.slice(F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), F.lit(1), F.col("copy.words").cast("int")))
     columns = [F.when(F.col("copy.words") < F.col("size"), start).otherwise(text).alias(c) if c == text_col
                else F.col("row")[c].alias(c) for c in docs.columns]
-    return taken.orderBy("copy.position").select(*columns)
+    return taken.orderBy("copy.position", F.xxhash64("row")).select(*columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,4 +110,4 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     plan = mixing_plan(docs.select(F.col("doc_id").alias("row"), "source", word_count(F.col("text")).alias("size")))
     return plan.select(F.col("row").alias("doc_id"), "size", "source_size", "target", "taken",
-                       F.get("copies", F.lit(0))["position"].alias("position"), "source").orderBy("position")
+                       F.get("copies", F.lit(0))["position"].alias("position"), "source").orderBy("position", "doc_id")
