@@ -111,7 +111,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 2, percent: int = 80, id
     classes = staged(marks.where("n > 0 and id is not null").groupBy("n", "d1", "d2").agg(
         F.min(F.struct("id", "version", "bands")).alias("r")).select("n", "d1", "d2", "r.*"), "near_duplicates")
 
-    members = classes.select("id", "version", F.explode("bands").alias("band"))
+    members = classes.select("id", "version", "n", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = staged(members.join(shared, "band"), "near_duplicates")
     degree = members.groupBy("id", "version").agg(F.sum("size").alias("degree"))
@@ -133,11 +133,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 2, percent: int = 80, id
     groups = components(links, "near_duplicates")
 
     placed = members.join(groups, F.col("id") == F.col("node"), "left").select(
-        "band", "id", "version", F.coalesce("component", "id").alias("component"))
+        "band", "id", "version", "n", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
     open_members = staged(placed.join(split.select("band"), "band", "left_semi"), "near_duplicates")
     rest = open_members.alias("x").join(open_members.alias("y"), F.expr(
-        "x.band = y.band and x.component < y.component")).selectExpr(
+        f"x.band = y.band and x.component < y.component and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")).selectExpr(
         "x.id", "x.version", "y.id other", "y.version other_version").distinct()
     tested = to_hub.select("id", "version", "other", "other_version")
     rest = rest.join(tested, ["id", "version", "other", "other_version"], "left_anti").join(

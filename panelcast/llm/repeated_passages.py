@@ -27,8 +27,8 @@ from panelcast.llm.common import Spans, mix, read_table, staged, text_slices
 SEED_BYTES = 50
 #: Strings whose columns are worked on together.
 BLOCK_STRINGS = 8192
-#: An anchor with more different strings has its windows filed one by one.
-SHARED_STRINGS = 4096
+#: An anchor with more different strings, each of at most 2 * length bytes, has its windows filed one by one.
+SHARED_STRINGS = 32768
 _RUN = "id long, version long, start int, n int, lead int, anchor long, d1 long, d2 long"
 
 
