@@ -127,8 +127,8 @@ FROM flags"""
 
 # ------------------------------------------------------------------ jobs
 
-def _read_back(spark: SparkSession, path: str, rules: FeedRules) -> DataFrame:
-    df = spark.read.parquet(path)
+def _read_back(clean: DataFrame, path: str, rules: FeedRules) -> DataFrame:
+    df = clean.sparkSession.read.schema(clean.schema).parquet(path)
     return df.select(*[F.col(c) for c in rules.columns])
 
 
@@ -139,7 +139,7 @@ def run_ingest(spark: SparkSession, tables_dir: str, feed: str, out_dir: str | N
     clean, quarantine = feeds.ingest(read_named(spark, tables_dir, rules.table), rules)
     write_table(quarantine, f"{out_dir}/quarantine", ("reason",))
     write_table(clean, f"{out_dir}/clean", rules.partition_by)
-    return _read_back(spark, f"{out_dir}/clean", rules)
+    return _read_back(clean, f"{out_dir}/clean", rules)
 
 
 def ingest_sales_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

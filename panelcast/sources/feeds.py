@@ -302,7 +302,7 @@ def row_outcomes(raw: DataFrame, rules: FeedRules) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a table as Parquet, replacing whatever the folder held before."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

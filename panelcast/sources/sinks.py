@@ -18,7 +18,7 @@ STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 
 def _csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    writer = df.write.mode("overwrite").option("header", "true")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("header", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

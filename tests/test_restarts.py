@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.plans import recursive
@@ -43,7 +44,7 @@ def _write_landing(spark, raw, landing, ids):
 
 def test_stream_upsert_restarts_without_loss(spark, small_dir, scratch):
     raw = spark.read.schema(SALES_SCHEMA).parquet(f"{small_dir}/sales_monthly.parquet")
-    ids = batches.batch_ids(raw)
+    ids = list(batches.batch_sizes(raw))
     landing, root = f"{scratch}/landing", f"{scratch}/stream"
     half = len(ids) // 2
     _write_landing(spark, raw, landing, ids[:half])
@@ -56,7 +57,7 @@ def test_stream_upsert_restarts_without_loss(spark, small_dir, scratch):
 
 def test_late_alerts_are_not_repeated_on_rerun(spark, small_dir, scratch):
     raw = spark.read.schema(SALES_SCHEMA).parquet(f"{small_dir}/sales_monthly.parquet")
-    ids = batches.batch_ids(raw)
+    ids = list(batches.batch_sizes(raw))
     landing, root = f"{scratch}/landing", f"{scratch}/alerts"
     _write_landing(spark, raw, landing, ids)
     first = feed_streams.stream_late_alerts(spark, landing, root, files_per_batch=4).collect()
@@ -99,3 +100,20 @@ def test_forecast_files_round_trip(spark, scratch):
     assert os.path.basename(path).startswith("result_")
     again = spark.read.schema("id bigint, forecastVolum bigint").option("header", "true").csv(path)
     assert as_multiset(again.collect()) == as_multiset(sub.collect())
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_merge_follows_a_growing_feed(spark, small_dir, scratch, mode):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        raw = spark.read.schema(SALES_SCHEMA).parquet(f"{small_dir}/sales_monthly.parquet").where("loaded_at < '2016-04-01'")
+        feed = f"{scratch}/feed/sales_monthly.parquet"
+        # First only rows that no rule accepts, then half of every month, then everything.
+        for part in (raw.where("salesVolume < 0 or regMonth = 13"), raw.where("pmod(hash(model, regMonth, salesVolume), 2) = 0"), raw):
+            part.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(feed)
+            merged = batches.merge_sales_batches(spark, f"{scratch}/feed", f"{scratch}/store")
+            clean, _ = feeds.ingest(part, SALES)
+            assert as_multiset(merged.collect()) == as_multiset(clean.select(*merged.columns).collect())
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
