@@ -21,9 +21,18 @@ CODE_SEGMENTS = {"model_0_3": (1, 3), "model_4_8": (4, 6), "model_8_16": (10, 7)
 CODE_CHARS = {"model_1": 1, "model_2": 2, "model_3": 3, "model_4": 4, "model_9": 10, "model_10": 11}
 
 
+# Every character that Unicode counts as white space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
+def trim_white(c: Column | str) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
+
+
 def normalise_code(c: Column | str) -> Column:
-    """Model code trimmed of surrounding spaces and lower-cased."""
-    return F.lower(F.trim(col_of(c)))
+    """Model code trimmed of surrounding white space and lower-cased."""
+    return F.lower(trim_white(c))
 
 
 def is_model_code(c: Column | str, pattern: str = spec.MODEL_CODE_PATTERN) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from panelcast import spec
 from panelcast.functions.calendar import period_index, wall_clock_micros
-from panelcast.functions.codes import ASCII_ONLY, is_model_code, nfc, nfc_lookup, normalise_code
+from panelcast.functions.codes import ASCII_ONLY, is_model_code, nfc, nfc_lookup, normalise_code, trim_white
 from panelcast.functions.numeric import nan_to_null
 from panelcast.sources.schemas import TABLE_SCHEMAS
 
@@ -81,11 +81,15 @@ def smaller_first(c: str, text: bool = False) -> list[Column]:
 
 def pick_winners(df: DataFrame, key: Sequence[str], columns: Sequence[str],
                  order: Sequence[Column]) -> DataFrame:
-    """One row per ``key``: the row whose ``order`` struct is smallest."""
-    fields = [F.col(c) for c in columns]
+    """One row per ``key``: the row whose ``order`` struct is smallest.
+
+    Key columns are the grouping columns themselves, so Spark moves filters on
+    them below the aggregate and into the scan.
+    """
+    fields = [F.col(c) for c in columns if c not in key]
     ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
     agg = df.groupBy(*key).agg(F.min_by(F.struct(*fields), ordering).alias("_w"))
-    return agg.select(*[F.col(f"_w.{c}").alias(c) for c in columns])
+    return agg.select(*[F.col(c) if c in key else F.col(f"_w.{c}").alias(c) for c in columns])
 
 
 # ---------------------------------------------------------------- normalisation
@@ -98,7 +102,7 @@ def normalise_names(df: DataFrame, column: str = "province") -> DataFrame:
     JVM-side lookup; beyond that bound, or on a stream, names are normalised
     in Arrow batches.
     """
-    trimmed = F.trim(F.col(column))
+    trimmed = trim_white(column)
     if df.isStreaming:
         return df.withColumn(column, nfc(trimmed))
     rows = (df.select(trimmed.alias("n")).where(~F.col("n").rlike(ASCII_ONLY))
@@ -235,8 +239,9 @@ def checked(raw: DataFrame, rules: FeedRules) -> DataFrame:
 
 
 def reduce_latest(valid: DataFrame, rules: FeedRules) -> DataFrame:
-    """One winning valid row per key of the feed."""
-    return pick_winners(valid, rules.key, rules.columns, rules.order())
+    """One winning valid row per key of the feed; ``mt`` follows from the key's period."""
+    winners = pick_winners(valid, rules.key, [c for c in rules.columns if c != "mt"], rules.order())
+    return winners.withColumn("mt", period_index()).select(*rules.columns)
 
 
 def ingest(raw: DataFrame, rules: FeedRules) -> tuple[DataFrame, DataFrame]:
@@ -250,22 +255,6 @@ def ingest(raw: DataFrame, rules: FeedRules) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def ingest_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return ingest(raw, SALES)
-
-
-def ingest_search(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return ingest(raw, SEARCH)
-
-
-def ingest_replies(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return ingest(raw, REPLIES)
-
-
-def ingest_forecasts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return ingest(raw, FORECASTS)
-
-
 def clean_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     """The clean table of one feed read from ``tables_dir``."""
     rules = FEEDS[feed]

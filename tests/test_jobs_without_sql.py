@@ -100,7 +100,8 @@ def test_feature_vectors_mark_unordered_categories(spark, small_dir):
 
 
 def test_predictions_invert_the_log_transform(spark, small_dir):
-    rows = learning.predict_inverse(spark, small_dir).collect()
+    recipe = recipes.with_params(recipes.RECIPE_A, max_rounds=3, depth=3, rate=0.3, patience=2)
+    rows = learning.predict_inverse(spark, small_dir, recipe).collect()
     assert rows
     for r in rows:
         assert r.forecast == pytest.approx(math.exp(r.log_prediction))

@@ -37,7 +37,7 @@ def test_gbt_beats_constant_and_training_loss_falls(spark):
     data = _seasonal(spark)
     train, valid = data.where("mt <= 20"), data.where("mt > 20")
     p = learn.BoostParams(max_rounds=8, depth=3, rate=0.3, patience=3, refit_extra=1, seed=1)
-    res = learn.fit_squared(train, p, valid)
+    res = learn.fit(train, p, valid)
     assert all(b <= a + 1e-12 for a, b in zip(res.train_curve, res.train_curve[1:]))
     pred = learn.predict(res, valid, p).select((F.col("forecast") - F.col("y")).alias("e"), "y")
     mean_y = train.agg(F.avg("y")).first()[0]
@@ -46,6 +46,17 @@ def test_gbt_beats_constant_and_training_loss_falls(spark):
     assert model_rmse < 0.5 * const_rmse
 
 
+def test_fitting_stops_when_patience_runs_out(spark):
+    data = _seasonal(spark, n_series=6)
+    p = learn.BoostParams(max_rounds=50, depth=2, rate=1.0, patience=2, refit_extra=1, seed=1)
+    # Validation labels moved away from the training ones, so each further round only makes the loss worse.
+    res = learn.fit(data, p, data.withColumn("label", F.lit(-100.0)).where("level > 50"))
+    best, _ = learn.best_round(res.valid_curve, p.patience)
+    assert res.rounds < p.max_rounds and res.rounds - best <= p.patience
+    short = learn.truncated(res, best)
+    assert short.rounds == best == len(short.model.trees)
+
+
 def test_gamma_newton_steps_match_hand_values(spark):
     # Two leaves: labels 2 and 4 (feature 0), 10 and 16 (feature 1); mean 8, so exp(F0) = 8.
     df = spark.createDataFrame([(Vectors.dense([0.0]), 2.0), (Vectors.dense([0.0]), 4.0),
@@ -53,7 +64,7 @@ def test_gamma_newton_steps_match_hand_values(spark):
                                ["features", "label"])
     p = learn.BoostParams(max_rounds=1, depth=1, rate=1.0, patience=1, refit_extra=0, loss="gamma",
                           target="log1p", seed=3)
-    res = learn.fit_gamma(df, p)
+    res = learn.fit(df, p)
     assert res.model.f0 == pytest.approx(math.log(8))
     steps = res.model.trees[0].transform(df).select("label", "prediction").collect()
     by_leaf = {0.0 if r.label < 8 else 1.0: r.prediction for r in steps}
@@ -65,7 +76,7 @@ def test_gamma_boosting_loss_falls_on_planted_signal(spark):
     data = _seasonal(spark).withColumn("label", F.log1p("y"))
     p = learn.BoostParams(max_rounds=6, depth=3, rate=0.5, patience=3, refit_extra=1, loss="gamma",
                           target="log1p", seed=5, checkpoint_every=3)
-    res = learn.fit_gamma(data.where("mt <= 20"), p, data.where("mt > 20"))
+    res = learn.fit(data.where("mt <= 20"), p, data.where("mt > 20"))
     assert res.train_curve[-1] < res.train_curve[0]
     assert res.valid_curve[-1] < res.valid_curve[0]
 
@@ -97,7 +108,7 @@ def test_chunked_gamma_prediction_equals_one_pass(spark):
     data = _seasonal(spark, n_series=8).withColumn("label", F.log1p("y"))
     p = learn.BoostParams(max_rounds=5, depth=2, rate=0.5, patience=2, refit_extra=1, loss="gamma",
                           target="log1p", seed=9)
-    model = learn.fit_gamma(data, p, track_train=False).model
+    model = learn.fit(data, p, track_train=False).model
     one = {r.s * 100 + r.mt: r._F for r in model.raw(data, chunk=50).select("s", "mt", "_F").collect()}
     chunked = {r.s * 100 + r.mt: r._F for r in model.raw(data, chunk=2).select("s", "mt", "_F").collect()}
     assert one.keys() == chunked.keys()

@@ -3,7 +3,7 @@ filters and column pruning reaching the Parquet scans."""
 
 from __future__ import annotations
 
-from panelcast.plans import features, ingest
+from panelcast.plans import features, forecasts, ingest
 
 
 def _plan(df) -> str:
@@ -27,3 +27,15 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     # forecastVolum and province of the requests are never read.
     scans = [line for line in plan.splitlines() if "forecast_requests" in line and "FileScan" in line]
     assert scans and all("forecastVolum" not in line.split("ReadSchema")[-1] for line in scans)
+
+
+def test_key_filters_reach_the_scan_below_the_latest_record_aggregate(spark, small_dir):
+    setting = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10000")
+    try:
+        plan = _plan(forecasts.scale_forecast_steps(spark, small_dir))
+    finally:
+        spark.conf.set(setting, before)
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 1 and "EqualTo(recipe,b)" in scans[0]
