@@ -78,13 +78,19 @@ def resample(docs: DataFrame, target: DataFrame, share: float, scale: float = 10
     return scored.select("doc_id", "mark", "log_weight", (F.col("key") >= least).alias("selected"))
 
 
-def good_texts(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
-    """The texts labelled good and not toxic, and the share of labelled texts that are good."""
+def good_texts(docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000) -> tuple[DataFrame, float]:
+    """Texts labelled good and not toxic, and the share of labelled texts that are good.
+
+    At most ``sample_rows`` labelled documents, picked by hash, give their
+    texts; their ids are so few that no text is shuffled to find them. The
+    share counts all labels.
+    """
     good = F.coalesce(F.col("quality") == 1, F.lit(False))
     model = good & F.coalesce(F.col("toxic") == 0, F.lit(False))
     marks = labels.groupBy("doc_id").agg(F.min(good).alias("good"), F.min(model).alias("model"))
     share = marks.agg(F.avg(F.col("good").cast("int"))).first()[0]
-    return docs.join(marks.where("model"), "doc_id").select("text"), 1.0 if share is None else share
+    chosen = marks.where("model").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    return docs.join(F.broadcast(chosen), "doc_id").select("text"), 1.0 if share is None else share
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
