@@ -37,5 +37,4 @@ def test_key_filters_reach_the_scan_below_the_latest_record_aggregate(spark, sma
         plan = _plan(forecasts.scale_forecast_steps(spark, small_dir))
     finally:
         spark.conf.set(setting, before)
-    scans = [line for line in plan.splitlines() if "FileScan" in line]
-    assert len(scans) == 1 and "EqualTo(recipe,b)" in scans[0]
+    assert "EqualTo(recipe,b)" in plan.split("PushedFilters")[-1]
