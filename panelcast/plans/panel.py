@@ -165,6 +165,14 @@ def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_ops.append_horizon(history, requests, panel_ops.first_body_type(sales))
 
 
+def build_sales_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 28-month panel with empty side signals, for jobs that need keys, sales and body types only."""
+    sales = feeds.clean_feed(spark, tables_dir, "sales")
+    history = sales.withColumns({s: F.lit(None).cast("double") for s in spec.SIGNALS})
+    requests = check_requests(read_named(spark, tables_dir, "forecast_requests"), sales)
+    return panel_ops.append_horizon(history, requests, panel_ops.first_body_type(sales))
+
+
 # ------------------------------------------------------------------ jobs
 
 def enriched_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +220,7 @@ def append_horizon_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_split_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, validation, refit and test flags of each panel row per horizon month."""
-    return panel_ops.time_split_roles(build_panel(spark, tables_dir))
+    return panel_ops.time_split_roles(build_sales_panel(spark, tables_dir))
 
 
 def history_of(panel: DataFrame) -> DataFrame:

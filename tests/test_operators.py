@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,16 @@ def test_quartiles_fences_and_replacement(spark):
     assert sum(1 for r in out.collect() if r[0] is None) == 1
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 997])
+def test_quartiles_equal_numpy_over_many_partitions(spark, n):
+    draw = np.random.default_rng(n)
+    a, b = draw.normal(size=n), draw.integers(0, 5, n)
+    df = spark.createDataFrame([(float(x), int(y)) for x, y in zip(a, b)], "a double, b int").repartition(7)
+    got = {r.signal: (r.n, r.q1, r.q3) for r in clean_ops.signal_quartiles(df, ["a", "b"]).collect()}
+    for name, values in (("a", a), ("b", b)):
+        assert got[name] == pytest.approx((n, *np.quantile(values, [0.25, 0.75])))
+
+
 def test_quartiles_of_empty_signal_are_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "popularity double")
     s = clean_ops.signal_quartiles(df, ["popularity"]).first()

@@ -3,7 +3,7 @@ filters and column pruning reaching the Parquet scans."""
 
 from __future__ import annotations
 
-from panelcast.plans import features, forecasts, ingest
+from panelcast.plans import features, forecasts, ingest, panel
 
 
 def _plan(df) -> str:
@@ -38,3 +38,11 @@ def test_key_filters_reach_the_scan_below_the_latest_record_aggregate(spark, sma
     finally:
         spark.conf.set(setting, before)
     assert "EqualTo(recipe,b)" in plan.split("PushedFilters")[-1]
+
+
+def test_calendar_features_write_no_checkpoint(spark, small_dir, monkeypatch):
+    def refuse(df):
+        raise AssertionError("materialised a table")
+
+    monkeypatch.setattr(panel, "checkpoint", refuse)
+    assert features.calendar_features(spark, small_dir).columns
