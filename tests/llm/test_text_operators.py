@@ -139,6 +139,23 @@ def test_license_phrases_and_blocks(spark, empty):
     assert licenses.license_scan(empty).count() == 0
 
 
+def test_license_notices_may_be_wrapped(spark):
+    notices = {
+        "bsd": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following",
+        "isc": "# Permission to use, copy, modify, and/or distribute this software for any\n#\n# purpose with or without fee is hereby granted",
+        "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy\r\nof this software and associated files",
+        "mpl": "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0.",
+    }
+    rows = [(label, f"int main\n\n{text}\nend\n") for label, text in notices.items()]
+    rows += [("twice", "licensed under cc by nc 4.0\n" * 2), ("words", "\n".join(notices["mpl"].split())),
+             ("far", notices["mpl"].replace("\n", "\n" + "word " * 40)), ("long line", notices["mpl"].replace("\n", " word" * 40 + " "))]
+    got = {r.doc_id: [(b.line, b.label) for b in r.blocks]
+           for r in licenses.license_scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert {label: got[label] for label in notices} == {label: [(2, label)] for label in notices}
+    assert got["twice"] == [(0, "cc-by-nc"), (1, "cc-by-nc")] and got["words"] == [(6, "mpl")]
+    assert got["far"] == [] and got["long line"] == [(0, "mpl")]
+
+
 def test_languages_on_held_out_texts(spark, empty):
     draw = np.random.default_rng(1)
     parts = {"en": ["the", "ing", "and", "er", "tion"], "fr": ["eau", "que", "les", "oi", "ment"]}
