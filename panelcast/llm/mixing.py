@@ -77,7 +77,8 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), trends:
     def one_pass(k: int) -> Column:
         place = F.col("before") + F.col("inside") + F.col("source_size") * F.lit(k)
         words = F.greatest(F.lit(0), F.least(F.col("size"), goal - place))
-        share = F.least(F.lit(1.0), place / F.col("target"))
+        # A source without words has target 0.
+        share = F.least(F.lit(1.0), F.coalesce(F.try_divide(place, F.col("target")), F.lit(0.0)))
         root = F.sqrt((1 - trend) * (1 - trend) + 4 * trend * share)
         # The stable form of the root of trend * t**2 + (1 - trend) * t = share.
         position = F.when(share > 0, 2 * share / (1 - trend + root)).otherwise(F.lit(0.0))

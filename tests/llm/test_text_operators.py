@@ -130,6 +130,15 @@ def test_mix_meets_targets(docs, texts, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_with_sources_without_words(spark):
+    rows = [(1, "one two three", "a"), (2, None, "b"), (3, "", "b"), (4, " \n", "b"), (5, "four", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.mixing_plan(docs.select(docs.doc_id.alias("row"), "source", mixing.word_count(docs.text).alias("size"))).collect()
+    assert len(plan) == 5 and all((r.target, r.taken, r.copies) == (0, 0, []) for r in plan if r.source == "b")
+    assert {r.doc_id for r in mixing.mixed_documents(docs).collect()} == {1, 5}
+    assert mixing.mixed_documents(docs.where("source = 'b'")).count() == 0
+
+
 def test_license_phrases_and_blocks(spark, empty):
     rows = [(1, "Under the MIT  License.\nx\nLicensed under the Apache License, Version 2.0."), (2, None), (3, "mit freundlichen license"), (4, "apache-license")]
     got = {r.doc_id: r for r in licenses.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
