@@ -19,9 +19,9 @@ from panelcast.llm.quality import good_texts, resample
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that resemble the texts labelled good."""
-    target, share = good_texts(docs, read_table(spark, sf_dir, "labels"))
-    chosen = resample(docs, target, share).where("selected").select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).distinct()
+    """Documents that resemble the texts labelled good and not toxic."""
+    target, labelled = good_texts(docs, read_table(spark, sf_dir, "labels"))
+    chosen = resample(docs, target, labelled=labelled).where("selected").select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).distinct()
     return docs.join(chosen, docs.doc_id.eqNullSafe(chosen["_id"]) & (F.xxhash64(docs.text) == chosen["_mark"]), "left_semi")
 
 

@@ -54,8 +54,29 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
     return float("inf") if low is None else low
 
 
-def resample(docs: DataFrame, target: DataFrame, share: float, scale: float = 100.0, id_col: str = "doc_id",
-             text_col: str = "text") -> DataFrame:
+def parting_weight(scored: DataFrame, labelled: DataFrame) -> float:
+    """The log weight that parts wanted from unwanted labelled documents with the fewest errors.
+
+    Minus infinity if nothing labelled is better left out.
+    """
+    gain = F.sum(F.when(F.col("wanted"), 1).otherwise(-1)).alias("gain")
+    known = scored.join(labelled.where("wanted is not null"), "doc_id")
+    # Log weights are means of bounded ratios, so their tenths are few whatever the number of documents.
+    parts = known.groupBy(F.floor(F.col("log_weight") * 10).alias("tenths")).agg(gain).orderBy("tenths").collect()
+    total = best = 0
+    first = len(parts)
+    for i in reversed(range(len(parts))):
+        total += parts[i].gain
+        if total >= best:
+            best, first = total, i
+    if first == 0:
+        return float("-inf")
+    # Halfway between the labelled neighbours: others of their kind lie a little beyond them.
+    return (parts[first - 1].tenths + 1 + parts[first].tenths) / 20 if first < len(parts) else float("inf")
+
+
+def resample(docs: DataFrame, target: DataFrame, share: float | None = None, scale: float = 100.0, id_col: str = "doc_id",
+             text_col: str = "text", labelled: DataFrame | None = None) -> DataFrame:
     """(doc_id, mark, log_weight, selected) for every row of ``docs``; ``mark`` tells texts of one id apart.
 
     Two generative models count hashed n-grams over all of ``docs`` and over
@@ -64,6 +85,10 @@ def resample(docs: DataFrame, target: DataFrame, share: float, scale: float = 10
     of documents with the largest weight plus Gumbel noise is selected, which
     samples without replacement in proportion to the weights. The noise comes
     from the row's hash: reruns agree. Null and empty texts have weight 0.
+
+    Without a ``share``, as many are selected as have at least the log weight
+    that best parts the ``labelled`` documents (doc_id, wanted), so the labels
+    need not have the same mixture as ``docs``.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
     raw, good = (counted(t, _bins, BINS + 2) for t in (source, target))
@@ -74,27 +99,30 @@ def resample(docs: DataFrame, target: DataFrame, share: float, scale: float = 10
     scored = source.mapInArrow(_weights(ratio.astype(np.float32), scale), "doc_id long, mark long, log_weight double")
     chance = (F.pmod(F.xxhash64("doc_id", "mark", F.lit(5)), F.lit(2**40)) + 0.5) / 2**40
     scored = staged(scored.withColumn("key", F.col("log_weight") - F.log(-F.log(chance))), "quality")
-    least = kth_largest(scored, "key", round(share * scored.count()))
+    if share is None:
+        number = scored.where(F.col("log_weight") >= parting_weight(scored, labelled)).count()
+    else:
+        number = round(share * scored.count())
+    least = kth_largest(scored, "key", number)
     return scored.select("doc_id", "mark", "log_weight", (F.col("key") >= least).alias("selected"))
 
 
-def good_texts(docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000) -> tuple[DataFrame, float]:
-    """Texts labelled good and not toxic, and the share of labelled texts that are good.
+def good_texts(docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000) -> tuple[DataFrame, DataFrame]:
+    """Texts labelled good and not toxic, and (doc_id, wanted) for every labelled document.
 
     At most ``sample_rows`` labelled documents, picked by hash, give their
-    texts; their ids are so few that no text is shuffled to find them. The
-    share counts all labels.
+    texts; their ids are so few that no text is shuffled to find them.
+    ``wanted`` is null where a missing label leaves it open.
     """
-    good = F.coalesce(F.col("quality") == 1, F.lit(False))
-    model = good & F.coalesce(F.col("toxic") == 0, F.lit(False))
-    marks = labels.groupBy("doc_id").agg(F.min(good).alias("good"), F.min(model).alias("model"))
-    share = marks.agg(F.avg(F.col("good").cast("int"))).first()[0]
-    chosen = marks.where("model").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    return docs.join(F.broadcast(chosen), "doc_id").select("text"), 1.0 if share is None else share
+    wanted = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    marks = labels.groupBy("doc_id").agg(
+        F.when(~F.bool_and(wanted), False).when(F.count(wanted) == F.count("*"), True).alias("wanted"))
+    chosen = marks.where("wanted").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    return docs.join(F.broadcast(chosen), "doc_id").select("text"), marks
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's weight against the texts labelled good, and whether it is selected."""
     docs = read_table(spark, tables_dir, "documents")
-    target, share = good_texts(docs, read_table(spark, tables_dir, "labels"))
-    return resample(docs, target, share).drop("mark")
+    target, labelled = good_texts(docs, read_table(spark, tables_dir, "labels"))
+    return resample(docs, target, labelled=labelled).drop("mark")

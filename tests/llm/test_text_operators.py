@@ -188,3 +188,18 @@ def test_quality_prefers_texts_like_the_target(spark, docs, empty):
     assert {r.doc_id for r in got if r.selected} == set(range(80))
     assert quality.resample(docs, docs, 1.0).where("selected").count() == docs.count()
     assert quality.resample(empty, empty, 0.5).count() == 0
+
+
+def test_quality_keeps_what_the_labels_want_whatever_their_mixture(spark):
+    # Made-up texts and labels: a tenth of the documents is wanted, but half of the labelled ones.
+    draw = np.random.default_rng(3)
+    words = {"clean": ["hill", "river", "stone", "green"], "bad": ["XQ!", "ZZ#", "QX?"], "toxic": ["vile", "scum", "fool", "hate"]}
+    kinds = ["clean"] * 40 + ["bad"] * 180 + ["toxic"] * 180
+    docs = spark.createDataFrame([(i, " ".join(draw.choice(words[k], 40))) for i, k in enumerate(kinds)], "doc_id long, text string")
+    labels = [(i, int(kinds[i] != "bad"), int(kinds[i] == "toxic")) for i in [*range(20), *range(40, 50), *range(220, 230)]]
+    labels = spark.createDataFrame([*labels, (39, 1, None)], "doc_id long, quality int, toxic int")
+    target, labelled = quality.good_texts(docs, labels)
+    got = quality.resample(docs, target, labelled=labelled).collect()
+    assert {r.doc_id for r in got if r.selected} == set(range(40))
+    nothing_labelled = quality.resample(docs, target, labelled=labelled.limit(0))
+    assert nothing_labelled.where("selected").count() == len(kinds)
