@@ -45,7 +45,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float], most: int) -> Dat
 
 
 def mixing_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), trends: Sequence[float] = (-0.5, 0.0, 0.5),
-                most: int = 3) -> DataFrame:
+                most: int = 3, whole_documents: bool = False) -> DataFrame:
     """Adds source_size, target, taken and copies to rows with ``source``, ``size`` and a column ``row`` of any type.
 
     Each source is a stream of its documents in a fixed pseudo-random order,
@@ -55,7 +55,9 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), trends:
     a time; its inverse at a document's place in the stream is the document's
     training position, from 0 to 1. ``copies`` lists (position, words) of each
     pass that takes the document; only the last document of a stream can be
-    taken in part.
+    taken in part. With ``whole_documents`` it is taken whole or not at all,
+    whichever ends nearer the target; a stream's first document is always
+    taken, so that no source with words goes missing.
 
     Places come from sums over groups of about a thousand documents, so a
     source of any size is spread over many tasks.
@@ -76,7 +78,10 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), trends:
 
     def one_pass(k: int) -> Column:
         place = F.col("before") + F.col("inside") + F.col("source_size") * F.lit(k)
-        words = F.greatest(F.lit(0), F.least(F.col("size"), goal - place))
+        left = goal - place
+        words = F.greatest(F.lit(0), F.least(F.col("size"), left))
+        if whole_documents:
+            words = F.when((left > 0) & ((place == 0) | (2 * left >= F.col("size"))), F.col("size")).otherwise(F.lit(0))
         # A source without words has target 0.
         share = F.least(F.lit(1.0), F.coalesce(F.try_divide(place, F.col("target")), F.lit(0.0)))
         root = F.sqrt((1 - trend) * (1 - trend) + 4 * trend * share)
@@ -94,7 +99,8 @@ def mixed_documents(docs: DataFrame, source_col: str = "source", text_col: str =
     """``docs`` in training order: a row for each time the mix takes a document, its columns unchanged.
 
     Null sources form a source; documents without words are not taken. Where a
-    stream ends inside a document, that row's text ends at the last word taken.
+    stream ends inside a document, that row's text ends at the last word taken,
+    unless ``whole_documents`` is set.
     """
     sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                         F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
@@ -109,6 +115,7 @@ def mixed_documents(docs: DataFrame, source_col: str = "source", text_col: str =
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of each document, in training order."""
     docs = read_table(spark, tables_dir, "documents")
-    plan = mixing_plan(docs.select(F.col("doc_id").alias("row"), "source", word_count(F.col("text")).alias("size")))
+    plan = mixing_plan(docs.select(F.col("doc_id").alias("row"), "source", word_count(F.col("text")).alias("size")),
+                       whole_documents=True)
     return plan.select(F.col("row").alias("doc_id"), "size", "source_size", "target", "taken",
                        F.get("copies", F.lit(0))["position"].alias("position"), "source").orderBy("position", "doc_id")

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.llm import (language, licenses, mixing, near_duplicates, packing, pii, quality, repeated_passages)
 
@@ -130,6 +131,21 @@ def test_mix_meets_targets(docs, texts, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_can_keep_documents_whole(spark, docs, texts):
+    sized = docs.select(F.struct(*docs.columns).alias("row"), "source", mixing.word_count(docs.text).alias("size"))
+    rows = mixing.mixing_plan(sized, whole_documents=True).collect()
+    assert all(c.words == r.size for r in rows for c in r.copies)
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= max(r.size for r in own) / 2 + 0.5
+    mixed = mixing.mixed_documents(docs, whole_documents=True).collect()
+    assert {r.text for r in mixed} <= {t for _, t in texts}
+    assert sum(len(re.findall(r"[^\x20\x09-\x0D]+", r.text)) for r in mixed) == sum(r.taken for r in rows)
+    lone = spark.createDataFrame([(1, "a", 100), (2, "b", 1), (3, "c", 1)], "row long, source string, size long")
+    few = mixing.mixing_plan(lone, weights=(1, 9, 9), whole_documents=True).collect()
+    assert {r.source for r in few if r.taken} == {"a", "b", "c"}
+
+
 def test_mix_with_sources_without_words(spark):
     rows = [(1, "one two three", "a"), (2, None, "b"), (3, "", "b"), (4, " \n", "b"), (5, "four", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
