@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
+from array import array
 from functools import reduce
 from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_table, staged
+from panelcast.llm.packing import ChunkEncoder
 
 #: Characters of a text that one task encodes at once.
 PART_CHARACTERS = 1 << 16
@@ -63,60 +65,70 @@ class Fragment(NamedTuple):
         return _listed(self.head_a + b"|" + self.head_b, self.closed, b";") if self.ends else b""
 
 
-def fragment(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> Fragment:
-    """The fragment of tokens (id, end) of both tokenizers that end within one byte range."""
-    common = {end for _, end in a} & {end for _, end in b}
-    groups = [[[], []]]
-    for (end, second), token in sorted([((end, 0), t) for t, end in a] + [((end, 1), t) for t, end in b], key=lambda x: x[0]):
-        groups[-1][second].append(b"%d" % token)
-        if second and end in common:
-            groups.append([[], []])
-    listed = [[b",".join(own) for own in g] for g in groups]
-    head, *closed, tail = listed if common else [*listed, [b"", b""]]
-    return Fragment(*head, b";".join(b"|".join(g) for g in closed), *tail, len(common))
-
-
-class WordPairs(dict):
-    """For each word with the space before it: numbers of tokens, its groups, and the pairs of tokens that end together.
-
-    None where a tokenizer's tokens don't have the word's own bytes.
-    """
+class WordTokens:
+    """Token ids of words with the space before them, in both vocabularies; a word met again is looked up."""
 
     def __init__(self, byte_file: str, piece_file: str):
-        super().__init__()
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.first, self.second = Tokenizer.from_file(byte_file), SentencePieceProcessor(model_file=piece_file)
-        self.first.encode_special_tokens = True
-        # Byte-level vocabularies write each byte as a printable character.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        other = [b for b in range(256) if b not in plain]
-        self.byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-
-    def _piece(self, token: int) -> bytes:
-        piece = self.second.id_to_piece(token)
-        return bytes([int(piece[3:5], 16)]) if self.second.is_byte(token) else piece.replace("▁", " ").encode()
-
-    def __missing__(self, word: str):
-        encoded = self.first.encode(word, add_special_tokens=False)
-        sides = [[(t, bytes(self.byte_of[c] for c in token)) for t, token in zip(encoded.ids, encoded.tokens)],
-                 [(t, self._piece(t)) for t in self.second.encode(word[1:])]]
-        found = None
-        if all(b"".join(own for _, own in side) == word.encode() for side in sides):
-            ended = []
-            for side in sides:
-                end, tokens = 0, []
-                for t, own in side:
-                    end += len(own)
-                    tokens.append((t, end))
-                ended.append(tokens)
-            last = {end: t for t, end in ended[1]}
-            links = tuple(t << 32 | last[end] for t, end in ended[0] if end in last)
-            found = len(ended[0]), len(ended[1]), fragment(*ended).groups(), links
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found
-        return found
+        self.first, self.second = ChunkEncoder(byte_file).encoding, SentencePieceProcessor(model_file=piece_file)
+        pieces = [self.second.id_to_piece(t) for t in range(self.second.get_piece_size())]
+        self.pieces = [bytes([int(p[3:5], 16)]) if self.second.is_byte(t) else p.replace("▁", " ").encode() for t, p in enumerate(pieces)]
+        self.sizes = (np.array([len(self.first.decode_single_token_bytes(t)) for t in range(self.first.n_vocab)]), np.array(list(map(len, self.pieces))))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.valid, self.ids, self.ends = array("b"), (array("i"), array("i")), (array("q", [0]), array("q", [0]))
+
+    def learn(self, words: set[str]) -> None:
+        """Encodes the words not yet known. A word is valid if the second vocabulary gives back its bytes."""
+        if len(self.place) > REMEMBERED:
+            self._forget()
+        new = [w for w in words if w not in self.place]
+        if not new:
+            return
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        # The first vocabulary starts a token at each word, so all words are one text.
+        raw = [w.encode() for w in new]
+        first = np.array(self.first.encode_ordinary("".join(new)), np.int32)
+        many_first = np.diff(np.searchsorted(np.cumsum(self.sizes[0][first]), np.cumsum([0, *map(len, raw)]), "right"))
+        second = self.second.encode([w[1:] for w in new], num_threads=1)
+        given = b"".join(map(self.pieces.__getitem__, chain.from_iterable(second)))
+        self.valid.extend([1] * len(new) if given == b"".join(raw) else
+                          [b"".join(map(self.pieces.__getitem__, own)) == word for own, word in zip(second, raw)])
+        for side, own, many in ((0, first, many_first), (1, np.fromiter(chain.from_iterable(second), np.int32), list(map(len, second)))):
+            self.ends[side].frombytes((len(self.ids[side]) + np.cumsum(many, dtype=np.int64)).tobytes())
+            self.ids[side].frombytes(own.tobytes())
+
+    def tokens(self, words: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at these places in a row, and how many each has."""
+        ids, ends = np.frombuffer(self.ids[side], np.int32), np.frombuffer(self.ends[side], np.int64)
+        count = ends[words + 1] - ends[words]
+        before = np.cumsum(count) - count
+        return ids[np.repeat(ends[words] - before, count) + np.arange(count.sum())].astype(np.int64), count
+
+
+#: Each number below 100,000 in decimal with room for a mark, and which of the bytes are used.
+_DIGITS = np.array([b"%5d " % n for n in range(100_000)]).view(np.uint8).reshape(-1, 6)
+_USED = _DIGITS != 32
+_USED[:, 5] = True
+
+
+def _written(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All groups as text, each closed by a semicolon, and where in it each group ends.
+
+    ``last_a`` and ``last_b`` are the places of the tokens that end together.
+    """
+    tokens = np.empty(len(a) + len(b), np.int64)
+    group_a, group_b = (np.searchsorted(last, np.arange(len(x))) for last, x in ((last_a, a), (last_b, b)))
+    at_a = np.arange(len(a)) + np.concatenate([[0], last_b + 1])[group_a]
+    at_b = np.arange(len(b)) + last_a[group_b] + 1
+    tokens[at_a], tokens[at_b] = a, b
+    text, used = _DIGITS[tokens], _USED[tokens]
+    text[:, 5] = ord(",")
+    text[at_a[last_a], 5] = ord("|")
+    text[at_b[last_b], 5] = ord(";")
+    return text[used], np.cumsum(used.sum(1))[at_b[last_b]]
 
 
 def _cut_parts(batches):
@@ -135,28 +147,35 @@ def _cut_parts(batches):
 def _aligned(byte_file: str, piece_file: str):
     """The fragment of each part, and how often it links each pair of tokens."""
     def run(batches):
-        words = WordPairs(byte_file, piece_file)
+        known = WordTokens(byte_file, piece_file)
         for batch in batches:
             for first in range(0, len(batch), 200):
                 part = batch.slice(first, 200)
-                out, pairs, times = [], [], []
-                for text in part.column("text").to_pylist():
-                    own = [words[w] for w in _CUT.split(text) if w] if text else []
-                    if not own or None in own:
-                        out.append((not text, 0, 0, 0, *Fragment()[:5]))
-                        pairs.append([])
-                        times.append([])
-                        continue
-                    n_a, n_b, groups, links = zip(*own)
-                    count = Counter(chain.from_iterable(links))
-                    head, _, closed = b";".join(groups).partition(b";")
-                    out.append((True, sum(n_a), sum(n_b), sum(count.values()), *head.split(b"|"), closed, b"", b""))
-                    pairs.append(list(count))
-                    times.append(list(count.values()))
-                kinds = [pa.bool_(), *[pa.int64()] * 3, *[pa.binary()] * 5]
+                texts = [[w for w in _CUT.split(text or "") if w] for text in part.column("text").to_pylist()]
+                known.learn(set(chain.from_iterable(texts)))
+                words = np.fromiter(map(known.place.__getitem__, chain.from_iterable(texts)), np.int64)
+                row = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+                bad = np.bincount(row, np.frombuffer(known.valid, np.int8)[words] == 0, len(texts)) > 0
+                words, row = words[~bad[row]], row[~bad[row]]
+
+                (a, many_a), (b, many_b) = (known.tokens(words, side) for side in (0, 1))
+                # Every word ends at the same byte in both, so one running sum serves all texts.
+                end_a, end_b = (np.cumsum(size[x]) for size, x in zip(known.sizes, (a, b)))
+                last_a, last_b = np.flatnonzero(np.isin(end_a, end_b)), np.flatnonzero(np.isin(end_b, end_a))
+                row_of_link = np.repeat(row, many_a)[last_a]
+                text, group_ends = _written(a, b, last_a, last_b)
+                links = np.bincount(row_of_link, minlength=len(texts))
+                stops = np.concatenate([[0], group_ends])[np.cumsum(links)]
+                data = text.tobytes()
+                heads = [data[x:max(x, y - 1)].partition(b";") for x, y in zip([0, *stops], stops)]
+                pairs, times = np.unique((row_of_link << 40) | (a[last_a] << 20) | b[last_b], return_counts=True)
+                edges = pa.array(np.searchsorted(pairs, np.arange(len(texts) + 1) << 40).astype(np.int32))
+                count = lambda many: pa.array(np.bincount(row, many, len(texts)).astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("row", "doc_id", "at", "parts")), *(pa.array(c, k) for c, k in zip(zip(*out), kinds)),
-                     pa.array(pairs, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int32()))],
+                    [*(part.column(c) for c in ("row", "doc_id", "at", "parts")), pa.array(~bad), count(many_a), count(many_b), pa.array(links),
+                     *(pa.array([(h[0].partition(b"|")[::2] + (h[2],))[i] for h in heads], pa.binary()) for i in range(3)),
+                     *[pa.array([b""] * len(texts), pa.binary())] * 2,
+                     pa.ListArray.from_arrays(edges, pa.array(pairs & (2**40 - 1))), pa.ListArray.from_arrays(edges, pa.array(times.astype(np.int32)))],
                     [*(x.split()[0] for x in _PARTS.split(", ")), "pairs", "times"])
     return run
 
@@ -204,7 +223,7 @@ def align_tokens(docs: DataFrame, byte_file: str | None = None, piece_file: str
         most = -(-most // FAN)
     linked = short.unionByName(long.join(whole.where("valid").select("row"), "row", "left_semi"))
     links = linked.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("x")).select(
-        "row", F.shiftright("x.pairs", 32).cast("int").alias("a"), F.col("x.pairs").bitwiseAND(2**32 - 1).cast("int").alias("b"), "x.times")
+        "row", F.shiftright("x.pairs", 20).cast("int").alias("a"), F.col("x.pairs").bitwiseAND(2**20 - 1).cast("int").alias("b"), "x.times")
 
     heads = F.concat("head_a", F.lit(b"|"), "head_b")
     groups = F.when(F.col("closed") == b"", heads).otherwise(F.concat(heads, F.lit(b";"), "closed"))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.common import staged
@@ -14,91 +16,113 @@ from panelcast.llm.vectors import block_pairs, blocks
 
 #: Words whose bitsets are worked on together.
 BLOCK_WORDS = 16384
-_OTHER = r"[^A-Za-zÀ-ÿ]+"
+#: Distinct words a task counts before it hands them on.
+COUNTED_WORDS = 500_000
 
 
 class PositionIndex:
     """For each position and letter, the set of words with that letter there, one bit per word."""
 
     def __init__(self, words: list[str]):
-        self.count = len(words)
-        sizes = np.array(list(map(len, words)))
-        letters = np.array(words).view(np.uint32).reshape(len(words), -1)
-        pack = lambda row: np.packbits(row, bitorder="little")
-        self.of_size = {n: pack(sizes == n) for n in np.unique(sizes).tolist()}
-        self.none = pack(np.zeros(len(words), bool))
+        sizes = np.zeros(-(-len(words) // 64) * 64, np.int64)
+        sizes[:len(words)] = list(map(len, words))
+        letters = np.array([*words, *[""] * (len(sizes) - len(words))]).view(np.uint32).reshape(len(sizes), -1)
+        pack = lambda row: np.packbits(row, bitorder="little").view(np.uint64)
+        self.of_size = {n: pack(sizes == n) for n in np.unique(sizes).tolist() if n}
+        self.none = np.zeros(len(sizes) // 64, np.uint64)
         self.at = [{chr(c): pack(column == c) for c in np.unique(column).tolist() if c} for column in letters.T]
-        self.seen, self.states = "", [(~self.none, self.none, self.none, self.none)]
-
-    def _having(self, place: int, letter: str) -> np.ndarray:
-        return self.at[place].get(letter, self.none) if 0 <= place < len(self.at) else self.none
+        self.at += [{}] * 64
+        self.seen, self.states = "", [(~self.none, self.none, self.none)]
 
     def near(self, word: str) -> np.ndarray:
-        """Places of the words that differ from ``word`` by one inserted, deleted or replaced letter.
+        """Places of the words that differ from ``word`` by one replaced letter, or have one more.
 
-        Letter by letter, four sets are kept: words equal so far, and words
-        that differ by one replaced, one added or one missing letter; the
-        last two are compared one position later or earlier. Sets of a prefix
-        shared with the word asked before are kept.
+        Letter by letter, three sets are kept: words equal so far, words with
+        one letter replaced, and words with one letter added, which are
+        compared one position later. Sets of a prefix shared with the word
+        asked before are kept.
         """
         same = next((i for i, (a, b) in enumerate(zip(word, self.seen)) if a != b), min(len(word), len(self.seen)))
         del self.states[same + 1:]
-        for i in range(same, len(word)):
-            equal, replaced, added, missing = self.states[i]
-            here = self._having(i, word[i])
-            self.states.append((equal & here, replaced & here | equal & ~here, (added | equal) & self._having(i + 1, word[i]),
-                                missing & self._having(i - 1, word[i]) | equal))
-        self.seen = word
-        equal, replaced, added, missing = self.states[-1]
-        size = lambda n: self.of_size.get(n, self.none)
-        found = replaced & size(len(word)) | (added | equal) & size(len(word) + 1) | missing & size(len(word) - 1)
-        return np.flatnonzero(np.unpackbits(found, count=self.count, bitorder="little"))
+        equal, replaced, added = self.states[-1]
+        for i in range(same, min(len(word), len(self.at) - 1)):
+            here = self.at[i].get(word[i], self.none)
+            still = equal & here
+            replaced = replaced & here | (equal ^ still)
+            added = (added | equal) & self.at[i + 1].get(word[i], self.none)
+            equal = still
+            self.states.append((equal, replaced, added))
+        self.seen = word[:len(self.states) - 1]
+        found = replaced & self.of_size.get(len(word), self.none) | (added | equal) & self.of_size.get(len(word) + 1, self.none)
+        full = np.flatnonzero(found)
+        if not len(full):
+            return full
+        row, bit = np.nonzero(np.unpackbits(found[full].view(np.uint8), bitorder="little").reshape(-1, 64))
+        return full[row] * 64 + bit
 
 
 def _near_pairs(queries: pa.Table, words: pa.Table) -> pa.Table:
-    own, near = [], []
+    own, near = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     if len(queries) and len(words):
-        index = PositionIndex(words.column("word").to_pylist())
-        asked = queries.column("word").to_pylist()
+        index = PositionIndex(words.column("spelled").to_pylist())
+        asked = queries.column("spelled").to_pylist()
         for i in sorted(range(len(asked)), key=asked.__getitem__):
             found = index.near(asked[i])
-            own.append(np.full(len(found), i))
-            near.append(found)
-    joined = lambda parts: pa.array(np.concatenate(parts) if parts else [], pa.int64())
-    left, right = queries.select(["word"]).take(joined(own)), words.select(["word", "n"]).take(joined(near))
-    return pa.table({"word": left.column("word"), "near": right.column("word"), "near_n": right.column("n")})
-
-
-def _halves(word: Column) -> Column:
-    """Keys of which two words one letter apart share at least one.
-
-    One edit leaves the first or the last half of the shorter word as it is.
-    A word is the shorter one of a pair, or one letter longer than it.
-    """
-    def of(size: Column) -> list[Column]:
-        half = F.floor(size / 2).cast("int")
-        return [F.xxhash64(size, F.lit(0), F.substring(word, F.lit(1), half)),
-                F.xxhash64(size, F.lit(1), F.substring(word, F.length(word) - (size - half) + 1, size - half))]
-
-    return F.array(*of(F.length(word)), *of(F.length(word) - 1))
+            if len(found):
+                own.append(np.full(len(found), i))
+                near.append(found)
+    left = queries.select(["spelled", "n", "back"]).take(pa.array(np.concatenate(own)))
+    right = words.select(["spelled", "n"]).take(pa.array(np.concatenate(near)))
+    return pa.table([*left.columns, *right.columns], ["word", "n", "back", "near", "near_n"])
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """(word, near, near_n): all pairs of distinct words (``word``, ``n``) that are one letter apart.
 
-    Words are filed under halves that an edit leaves intact, and each file is
+    One edit leaves the first or the last half of the shorter word as it is.
+    So words are filed forwards and backwards under their first half, taken as
+    the shorter word and as the longer one of a pair, and each file is
     searched with its own bitsets, in blocks of bounded size.
     """
     files = max(1, math.ceil(4 * vocabulary.count() / BLOCK_WORDS))
-    filed = staged(vocabulary.select("word", "n", F.explode(_halves(F.col("word"))).alias("half"))
-                   .select(F.pmod("half", F.lit(files)).alias("file"), "word", "n").distinct(), "spelling")
-    sizes = filed.groupBy("file").agg(blocks(F.count("*"), BLOCK_WORDS).alias("parts"))
-    filed = filed.join(F.broadcast(sizes), "file").withColumn("part", F.expr("cast(pmod(xxhash64(word), parts) as int)"))
+    both = vocabulary.select(F.explode(F.array(F.lit(False), F.lit(True))).alias("back"), "word", "n")
+    both = both.withColumn("spelled", F.when(F.col("back"), F.reverse("word")).otherwise(F.col("word")))
+    file = lambda size: F.pmod(F.xxhash64("back", size, F.substring("spelled", F.lit(1), F.floor(
+        (size + F.col("back").cast("int")) / 2).cast("int"))), F.lit(files))
+    size = F.length("word")
+    filed = staged(both.select("spelled", "n", "back", file(size).alias("asks"), F.array_distinct(F.array(file(size), file(size - 1))).alias("held")), "spelling")
+    entries = filed.select("spelled", "n", "back", "asks", F.explode("held").alias("file"))
+    sizes = entries.groupBy("back", "file").agg(blocks(F.count("*"), BLOCK_WORDS).alias("parts"))
+    dealt = entries.join(F.broadcast(sizes), ["back", "file"]).withColumn("part", F.expr("cast(pmod(xxhash64(spelled), parts) as int)"))
     every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    queries = filed.select("file", "part", "word", every.alias("other"))
-    words = filed.select("file", F.col("part").alias("other"), "word", "n", every.alias("part"))
-    return block_pairs(queries, words.select("file", "part", "word", "n", "other"), ["file", "part", "other"]).applyInArrow(
-        _near_pairs, "word string, near string, near_n long").distinct()
+    queries = dealt.where("file = asks").select("back", "file", "part", "spelled", "n", every.alias("other"))
+    words = dealt.select("back", "file", F.col("part").alias("other"), "spelled", "n", every.alias("part"))
+    pairs = block_pairs(queries, words, ["back", "file", "part", "other"]).applyInArrow(
+        _near_pairs, "word string, n long, back boolean, near string, near_n long")
+    forwards = lambda name: F.when(F.col("back"), F.reverse(name)).otherwise(F.col(name))
+    ways = F.array(F.struct(forwards("word").alias("word"), forwards("near").alias("near"), F.col("near_n")),
+                   F.struct(forwards("near").alias("word"), forwards("word").alias("near"), F.col("n").alias("near_n")))
+    return pairs.select(F.inline(ways)).distinct()
+
+
+def _counted(least_letters: int):
+    """How often each long enough word occurs, summed over a task's texts as far as they fit."""
+    runs = re.compile("[A-Za-zÀ-ÿ]{%d,}" % least_letters)
+
+    def table(count: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(count, pa.string()), pa.array(count.values(), pa.int64())], ["word", "n"])
+
+    def run(batches):
+        count = Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                # Bytes know no capitals but A to Z.
+                count.update(runs.findall((text.as_py() or "").encode().lower().decode()))
+                if len(count) > COUNTED_WORDS:
+                    yield table(count)
+                    count.clear()
+        yield table(count)
+    return run
 
 
 def spelling_variants(docs: DataFrame, least_letters: int = 6, least_count: int = 5, ratio: int = 5, text_col: str = "text") -> DataFrame:
@@ -110,10 +134,8 @@ def spelling_variants(docs: DataFrame, least_letters: int = 6, least_count: int
     ``ratio`` times as frequent; its root is where the forms lead, or the word
     itself. Null texts have no words; repeated rows count each time.
     """
-    low = F.translate(F.col(text_col), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    long_runs = F.filter(F.split(low, _OTHER), lambda run: F.length(run) >= least_letters)
-    vocabulary = staged(docs.select(F.explode(long_runs).alias("word")).groupBy("word").agg(
-        F.count("*").alias("n")).where(F.col("n") >= least_count), "spelling")
+    counts = docs.select(F.col(text_col).alias("text")).mapInArrow(_counted(least_letters), "word string, n long")
+    vocabulary = staged(counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count), "spelling")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form"))).alias("best")
     near = near_words(vocabulary).groupBy("word").agg(F.count("*").alias("n_near"), best)
     taken = -F.col("best.less") >= ratio * F.col("n")

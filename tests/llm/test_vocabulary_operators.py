@@ -28,17 +28,22 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, row string, n int"), [(i, t) for i, t, *_ in rows]
 
 
+def piece(written: str) -> bytes:
+    return bytes([int(written[3:5], 16)]) if re.fullmatch("<0x..>", written) else written.replace("▁", " ").encode()
+
+
 def plain_alignment(texts):
     """Ends of both token lists of whole texts, and the groups and links they give."""
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
-    words = alignment.WordPairs(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = dict(zip([*map(chr, plain), *map(chr, range(256, 324))], [*plain, *(b for b in range(256) if b not in plain)]))
     a, b = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
     a.encode_special_tokens = True
     for text in texts:
         first = a.encode(" " + (text or ""), add_special_tokens=False)
-        sides = [[(t, bytes(words.byte_of[c] for c in s)) for t, s in zip(first.ids, first.tokens)], [(t, words._piece(t)) for t in b.encode(text or "")]]
+        sides = [[(t, bytes(byte_of[c] for c in s)) for t, s in zip(first.ids, first.tokens)], [(t, piece(b.id_to_piece(t))) for t in b.encode(text or "")]]
         if not text or any(b"".join(s for _, s in side) != (" " + text).encode() for side in sides):
             yield [], [], "", []
             continue
@@ -67,14 +72,23 @@ def test_alignment_equals_whole_texts(docs, monkeypatch, characters):
     assert aligned.count() == 0 and alignment.link_scores(links).count() == 0
 
 
+def fragment(a, b) -> alignment.Fragment:
+    """The fragment of the tokens (id, end) that end within one byte range."""
+    common = sorted({end for _, end in a} & {end for _, end in b})
+    edges = [0, *common, 10**9]
+    groups = [[b",".join(b"%d" % t for t, end in side if low < end <= high) for side in (a, b)] for low, high in zip(edges, edges[1:])]
+    head, *closed, tail = groups if common else [*groups, [b"", b""]]
+    return alignment.Fragment(*head, b";".join(map(b"|".join, closed)), *tail, len(common))
+
+
 def test_fragments_compose_in_any_grouping():
     draw = random.Random(1)
     for _ in range(200):
         size = draw.randrange(1, 30)
         sides = [[(draw.randrange(9), e) for e in sorted({size, *draw.sample(range(1, size + 1), draw.randrange(size))})] for _ in "ab"]
         cuts = [0, *sorted(draw.choices(range(size), k=4)), size]
-        parts = [alignment.fragment(*([t for t in side if low < t[1] <= high] for side in sides)) for low, high in zip(cuts, cuts[1:])]
-        whole = alignment.fragment(*sides)
+        parts = [fragment(*([t for t in side if low < t[1] <= high] for side in sides)) for low, high in zip(cuts, cuts[1:])]
+        whole = fragment(*sides)
         assert ((parts[0] + parts[1]) + parts[2]) + (parts[3] + parts[4]) == whole == parts[0] + (parts[1] + (parts[2] + (parts[3] + parts[4])))
 
 
