@@ -88,6 +88,55 @@ def _verified(words: int, percent: int):
     return run
 
 
+def _sets(words: int):
+    def run(batches):
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch, "text"):
+                hashes, at = word_hashes(data, offsets)
+                sets = [shingles(hashes[a:z], words) for a, z in zip(at, at[1:])]
+                n = np.array(list(map(len, sets)), np.int32)
+                ends = np.concatenate([[0], np.cumsum(n)]).astype(np.int32)
+                flat = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(c) for c in ("id", "version", "component")), pa.array(n),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))], ["id", "version", "component", "n", "shingles"])
+    return run
+
+
+def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """(id, version, other, other_version): all pairs of ``sets`` in different components that can be similar enough.
+
+    Shingles are ordered by how many of the sets hold them, rarest first. A
+    similar pair has a common one among the first few of both, and so far in
+    front that the rest of both sets can still be alike enough. Shingles that
+    no other set holds only take up places.
+    """
+    tokens = sets.select("id", "version", "component", "n", F.explode("shingles").alias("token"))
+    spread = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    ranked = tokens.join(spread, "token").groupBy("id", "version", "component", "n").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared"))
+    first = F.expr("n - size(shared)")
+    room = F.expr(f"greatest(0, n - cast(ceil({percent} * n / 100) as int) + 1 - (n - size(shared)))")
+    lists = ranked.select("id", "version", "component", "n", first.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), room)).alias("place", "x"))
+    lists = lists.select("id", "version", "component", "n", (F.col("alone") + F.col("place")).alias("place"), "x.token")
+    # The place of a first common shingle bounds the overlap from above, and the union from below.
+    nearest = lists.groupBy("token").agg(F.min("place").alias("nearest"), F.count("*").alias("size")).where("size > 1")
+    lists = staged(lists.join(nearest, "token").where(f"100 * (n - place) >= {percent} * (n + nearest)"), "near_duplicates")
+    return lists.alias("x").join(lists.alias("y"), F.expr(
+        "x.token = y.token and x.component < y.component and 100 * least(x.n - x.place, y.n - y.place)"
+        f" >= {percent} * (x.n + y.n - least(x.n - x.place, y.n - y.place))")).selectExpr(
+        "x.id", "x.version", "y.id other", "y.version other_version").distinct()
+
+
+def links_between(sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): the pairs of ``sets`` (id, version, component, n, shingles) in different components that are similar enough."""
+    own = sets.select("id", "version", "n", "shingles")
+    pairs = candidate_pairs(sets, percent).join(own, ["id", "version"]).join(
+        own.toDF("other", "other_version", "other_n", "other_shingles"), ["other", "other_version"])
+    shared = F.size(F.array_intersect("shingles", "other_shingles"))
+    return pairs.where(100 * shared >= percent * (F.col("n") + F.col("other_n") - shared)).select(F.col("id").alias("a"), F.col("other").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 2, percent: int = 80, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
@@ -96,9 +145,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 2, percent: int = 80, id
     Jaccard similarity of at least ``percent`` / 100; a component's smallest
     id is kept. Equal sets are one class with one representative. Classes
     that share a band of their sketches are compared with the band's most
-    connected member first; members that this leaves in different components
-    are then compared with each other, so no candidate link is lost while a
-    large group of near copies costs one comparison per member.
+    connected member first. Members that this leaves in different components
+    are then compared with each other where their rarest shingles allow
+    enough similarity, so no candidate link is lost while a large group of
+    near copies costs one comparison per member.
 
     Null or empty texts link with nothing. Rows that repeat an id count as
     one document with several texts; rows without an id are kept unlinked.
@@ -129,20 +179,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 2, percent: int = 80, id
     to_hub = staged(ranked.join(hubs, "band").select(
         "id", "version", (-F.col("hub.least")).alias("other"), F.col("hub.version").alias("other_version"))
         .where("id != other").distinct(), "near_duplicates")
-    links = confirmed(to_hub)
+    # An id with several texts joins the classes of all of them.
+    several = marks.where("n > 0").groupBy("id").agg(F.min(F.struct("n", "d1", "d2")).alias("lo"), F.max(F.struct("n", "d1", "d2")).alias("hi"))
+    own = marks.where("n > 0").join(several.where("lo != hi").select("id"), "id").select(F.col("id").alias("a"), "n", "d1", "d2")
+    links = confirmed(to_hub).union(own.join(classes, ["n", "d1", "d2"]).select("a", F.col("id").alias("b")))
     groups = components(links, "near_duplicates")
 
     placed = members.join(groups, F.col("id") == F.col("node"), "left").select(
-        "band", "id", "version", "n", F.coalesce("component", "id").alias("component"))
+        "band", "id", "version", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    open_members = staged(placed.join(split.select("band"), "band", "left_semi"), "near_duplicates")
-    rest = open_members.alias("x").join(open_members.alias("y"), F.expr(
-        f"x.band = y.band and x.component < y.component and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)")).selectExpr(
-        "x.id", "x.version", "y.id other", "y.version other_version").distinct()
-    tested = to_hub.select("id", "version", "other", "other_version")
-    rest = rest.join(tested, ["id", "version", "other", "other_version"], "left_anti").join(
-        tested.toDF("other", "other_version", "id", "version"), ["id", "version", "other", "other_version"], "left_anti")
-    more = confirmed(staged(rest, "near_duplicates"))
+    apart = placed.join(split.select("band"), "band", "left_semi").select("id", "version", "component").distinct()
+    more = staged(links_between(staged(texts.join(apart, ["id", "version"]).mapInArrow(
+        _sets(words), "id long, version long, component long, n int, shingles array<long>"), "near_duplicates"), percent), "near_duplicates")
     if not more.isEmpty():
         groups = components(groups.toDF("a", "b").union(more), "near_duplicates")
 
