@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import Spans, mix, read_table, staged, text_slices
+from panelcast.llm.common import SLICE_BYTES, Spans, read_table, staged, text_slices
 
 #: Bytes of the strings whose smallest hash files a window.
 SEED_BYTES = 50
@@ -32,6 +32,17 @@ SHARED_STRINGS = 32768
 _RUN = "id long, version long, start int, n int, lead int, anchor long, d1 long, d2 long"
 
 
+def _stretches(batch: pa.RecordBatch, length: int):
+    """Slices of texts, long ones in stretches that share ``length`` - 1 bytes, and how far into its text each starts."""
+    for rows, data, offsets in text_slices(batch, "text"):
+        if len(rows) > 1 or len(data) <= SLICE_BYTES:
+            yield rows, data, offsets, 0
+            continue
+        for shift in range(0, len(data), SLICE_BYTES):
+            part = data[shift:shift + SLICE_BYTES + length - 1]
+            yield rows, part, np.array([0, len(part)]), shift
+
+
 def _runs(length: int):
     """Runs of consecutive windows with one anchor; d1 and d2 are a digest of all bytes they cover."""
     place = np.uint64(2**31 - 1)
@@ -39,7 +50,7 @@ def _runs(length: int):
 
     def run(batches):
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
+            for rows, data, offsets, shift in _stretches(batch, length):
                 begin = offsets[:-1]
                 count = np.maximum(np.diff(offsets) - length + 1, 0)
                 if not count.any():
@@ -71,7 +82,7 @@ def _runs(length: int):
                 d2 = Spans(data, 1).hash(starts, ends + length - 1)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("id").take(pa.array(doc)), rows.column("version").take(pa.array(doc)),
-                     pa.array((starts - begin[doc]).astype(np.int32)), pa.array((ends - starts).astype(np.int32)),
+                     pa.array((starts - begin[doc] + shift).astype(np.int32)), pa.array((ends - starts).astype(np.int32)),
                      pa.array((p - starts).astype(np.int32)), *(pa.array(x.view(np.int64)) for x in (seeds[p], d1, d2))],
                     ["id", "version", "start", "n", "lead", "anchor", "d1", "d2"])
     return run
@@ -82,11 +93,15 @@ def _windows(length: int):
     def run(batches):
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
-                first, second = Spans(data), Spans(data, 1)
                 for i, runs in enumerate(rows.column("runs").to_pylist()):
-                    start = np.concatenate([np.tile(np.arange(r["start"], r["start"] + r["n"]), r["rows"]) for r in runs])
-                    at = offsets[i] + start
-                    d1, d2 = first.hash(at, at + length).view(np.int64), second.hash(at, at + length).view(np.int64)
+                    start, digests = [], [[], []]
+                    for r in runs:
+                        at = np.arange(r["n"])
+                        own = data[offsets[i] + r["start"]:offsets[i] + r["start"] + r["n"] + length - 1]
+                        start.append(np.tile(at + r["start"], r["rows"]))
+                        for family, found in enumerate(digests):
+                            found.append(np.tile(Spans(own, family).hash(at, at + length).view(np.int64), r["rows"]))
+                    start, d1, d2 = map(np.concatenate, (start, *digests))
                     one = np.ones(len(start), np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [rows.column("id").take(pa.array(one * i)), rows.column("version").take(pa.array(one * i)),
@@ -201,11 +216,11 @@ def _cut(length: int):
                         removed.append(0)
                         spans.append([])
                         continue
-                    depth = np.zeros(len(text) + 1, np.int64)
-                    np.add.at(depth, [x["start"] for x in marks], 1)
-                    np.add.at(depth, [x["start"] + x["many"] + length - 1 for x in marks], -1)
-                    gone = np.cumsum(depth)[:-1] > 0
-                    edge = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]])))
+                    gone = np.zeros(len(text) + 2, np.int8)
+                    for x in marks:
+                        gone[x["start"] + 1:x["start"] + x["many"] + length] = 1
+                    edge = np.flatnonzero(np.diff(gone))
+                    gone = gone[1:-1].view(bool)
                     kept.append(text[~gone].tobytes())
                     removed.append(int(gone.sum()))
                     spans.append([{"start": a, "stop": b} for a, b in edge.reshape(-1, 2).tolist()])
@@ -264,6 +279,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is removed from each document, and a digest of the bytes that stay."""
+    """What is removed from each document, and the text that stays (``text``, a character cut in half as U+FFFD)."""
     return remove_repeated_passages(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
