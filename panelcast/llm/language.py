@@ -14,32 +14,37 @@ SIZES = (2, 3)
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
 
-def _bins(data: np.ndarray) -> list[np.ndarray]:
-    return [grams(data, n, lower=True) + i * BINS for i, n in enumerate(SIZES)]
+def _bins(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    return [grams(data, offsets, n, lower=True) + i * BINS for i, n in enumerate(SIZES)]
 
 
 def _per_row(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    both = _bins(data)
+    both = _bins(data, offsets)
     return [np.concatenate([b[a:z] for b in both]) for a, z in zip(offsets, offsets[1:])]
 
 
+def _features(batches):
+    """Each text's n-grams with their counts, and its length in bytes."""
+    for batch in batches:
+        for rows, data, offsets in text_slices(batch, "text"):
+            found = [np.unique(row, return_counts=True) for row in _per_row(data, offsets)]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("at"), rows.column("lang"), pa.array(np.diff(offsets)), *(pa.array([f[i] for f in found], pa.list_(pa.int64())) for i in (0, 1))],
+                ["at", "lang", "size", "bins", "counts"])
+
+
 class LanguageModel:
     """Weights per n-gram and language, learned by follow-the-regularised-leader with L1 and L2 penalties.
 
-    A text's features are its n-gram frequencies times their inverse document
+    ``examples`` are (language, bytes, n-grams, counts) of texts. A text's features are its n-gram frequencies times their inverse document
     frequencies. One text in five sets the temperature that calibrates the
     probabilities and teaches nothing else.
     """
 
-    def __init__(self, texts: list[str], langs: list[str], rarity: np.ndarray, passes: int = 3,
+    def __init__(self, examples: list[tuple[str, int, list[int], list[int]]], rarity: np.ndarray, passes: int = 3,
                  alpha: float = 0.5, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1):
-        self.langs = sorted(set(langs))
-        rows = []
-        for text, lang in zip(texts, langs):
-            data = np.frombuffer(text.encode(), np.uint8)
-            if len(data):
-                own, n = np.unique(np.concatenate(_bins(data)), return_counts=True)
-                rows.append((own, 50 * rarity[own] * n / len(data), self.langs.index(lang)))
+        self.langs = sorted({lang for lang, *_ in examples})
+        rows = [(np.array(own), 50 * rarity[own] * np.array(n) / size, self.langs.index(lang)) for lang, size, own, n in examples if size]
         z, squares = np.zeros((2, len(rarity), len(self.langs)))
 
         def weights(own):
@@ -69,7 +74,7 @@ class LanguageModel:
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index and probability of the likeliest language of each row."""
-        own = _bins(data)
+        own = _bins(data, offsets)
         size = np.maximum(np.diff(offsets), 1)
         score = np.stack([sum(row_sums(w[b], offsets) for b in own) / size for w in self.table], 1)
         e = np.exp(score - score.max(1, keepdims=True))
@@ -115,10 +120,11 @@ def identify_languages(docs: DataFrame, per_language: int = 1500, id_col: str =
         rarity = np.log((1 + sum(sizes.values())) / (1 + frequency))
         share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, per_language / n)]), F.col("lang"))
         place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
-        sample = known.where(place < share).select(F.xxhash64("doc_id", "text").alias("at"), "text", "lang").collect()
-        sample.sort(key=lambda r: (r.at, r.text))
+        sample = known.where(place < share).select(F.xxhash64("doc_id", "text").alias("at"), "lang", "text").mapInArrow(
+            _features, "at long, lang string, size long, bins array<long>, counts array<long>").collect()
+        sample.sort(key=lambda r: (r.at, r.lang))
         if sample:
-            model = LanguageModel([r.text for r in sample], [r.lang for r in sample], rarity)
+            model = LanguageModel([(r.lang, r["size"], r.bins, r.counts) for r in sample], rarity)
     return source.select("doc_id", "held_out", "text").mapInArrow(
         _predicted(model), "doc_id long, held_out boolean, lang_pred string, score double")
 

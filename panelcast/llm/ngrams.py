@@ -19,13 +19,17 @@ _SAME_LOWER = _SAME.copy()
 _SAME_LOWER[65:91] += 32
 
 
-def grams(data: np.ndarray, size: int, lower: bool) -> np.ndarray:
-    """The bin of the ``size`` bytes that start at each place; fewer at the end of the buffer."""
+def grams(data: np.ndarray, offsets: np.ndarray, size: int, lower: bool) -> np.ndarray:
+    """The bin of the ``size`` bytes that start at each place; fewer at the end of each row."""
     codes = (_SAME_LOWER if lower else _SAME)[data]
     total = codes.copy()
     for k in range(1, size):
         total *= np.uint32(0x01000193)
-        total[:-k or None][:max(0, len(data) - k)] ^= codes[k:]
+        total[:max(0, len(data) - k)] ^= codes[k:]
+        for back in range(1, k + 1):  # what reaches into the next row is taken out again
+            at = offsets[1:] - back
+            at = at[(at >= offsets[:-1]) & (at + k < len(data))]
+            total[at] ^= codes[at + k]
     total *= np.uint32(0x9E3779B1)
     return (total >> np.uint32(16)).astype(np.int64)
 

@@ -13,21 +13,29 @@ from panelcast.llm.ngrams import BINS, counted, grams, row_sums
 SIZE = 4
 
 
+def _repeats(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """1 for each word that repeats the one before it in its text, and each row's offsets among the words."""
+    words, at = word_hashes(data, offsets)
+    again = np.zeros(len(words), np.int64)
+    again[1:] = words[1:] == words[:-1]
+    again[at[:-1][at[:-1] < len(words)]] = 0
+    return again, at
+
+
 def _bins(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Character n-grams, and for each word whether it repeats the one before."""
-    words, _ = word_hashes(data, offsets)
-    return np.concatenate([grams(data, SIZE, lower=False), BINS + (words[1:] == words[:-1]).astype(np.int64)])
+    again, at = _repeats(data, offsets)
+    first = np.zeros(len(again), bool)
+    first[at[:-1][at[:-1] < len(again)]] = True
+    return np.concatenate([grams(data, offsets, SIZE, lower=False), BINS + again[~first]])
 
 
 def _weights(ratio: np.ndarray, scale: float):
     def run(batches):
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
-                words, at = word_hashes(data, offsets)
-                again = np.zeros(len(words), np.int64)
-                again[1:] = words[1:] == words[:-1]
-                again[at[:-1][at[:-1] < len(words)]] = 0
-                sums = row_sums(ratio[grams(data, SIZE, lower=False)], offsets) / np.maximum(np.diff(offsets), 1)
+                again, at = _repeats(data, offsets)
+                sums = row_sums(ratio[grams(data, offsets, SIZE, lower=False)], offsets) / np.maximum(np.diff(offsets), 1)
                 sums += row_sums(ratio[BINS + again], at) / np.maximum(np.diff(at), 1)
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns[:2], pa.array(scale * sums)], ["doc_id", "mark", "log_weight"])
@@ -35,7 +43,9 @@ def _weights(ratio: np.ndarray, scale: float):
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float:
-    """The k-th largest value of a stored column, found by counting in ever narrower ranges."""
+    """The k-th largest value of a stored column, found by counting in ever narrower ranges; infinity if k is 0."""
+    if k < 1:
+        return float("inf")
     low, high = rows.agg(F.min(column), F.max(column)).first()
     above = 0
     while low is not None and low < high:
