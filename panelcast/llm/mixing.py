@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import read_table
+from panelcast.llm.common import read_table, staged
 
 SPACE = r"[\x20\x09-\x0D]+"
 #: Documents of a source whose order is settled together.
@@ -115,7 +115,6 @@ def mixed_documents(docs: DataFrame, source_col: str = "source", text_col: str =
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of each document, in training order."""
     docs = read_table(spark, tables_dir, "documents")
-    plan = mixing_plan(docs.select(F.col("doc_id").alias("row"), "source", word_count(F.col("text")).alias("size")),
-                       whole_documents=True)
+    plan = mixing_plan(staged(docs.select(F.col("doc_id").alias("row"), "source", word_count(F.col("text")).alias("size")), "mixing"))
     return plan.select(F.col("row").alias("doc_id"), "size", "source_size", "target", "taken",
                        F.get("copies", F.lit(0))["position"].alias("position"), "source").orderBy("position", "doc_id")
