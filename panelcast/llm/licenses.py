@@ -1,7 +1,7 @@
 """License scans: exact phrases, and text blocks that contain most of a license template's words.
 
 A block is a line and the words that follow it, so a notice may be wrapped
-anywhere. Blocks and templates are sets of words in one global order, rarest
+anywhere; a long line is several blocks, so words far apart don't meet. Blocks and templates are sets of words in one global order, rarest
 word first. A block that holds enough of a template's words must hold one of
 its first few; only these prefixes are joined, with bounds on length and
 position, before the overlap is counted. DataFrame operations only.
@@ -56,10 +56,15 @@ def _places(words: Column, phrases: Mapping[str, str]) -> Column:
 
 
 def _blocks(lines: Column, vocabulary: list[str], reach: int) -> Column:
-    """(line, own, after) of each line with words: the template words on it, and in the ``reach`` words after it."""
+    """(line, own, after) of each line with words: the template words on it, and in the ``reach`` words after it.
+
+    A line of more than half of ``reach`` words counts as several.
+    """
     known = lambda words: F.array_intersect(_strings(vocabulary), words)
-    full = F.filter(F.transform(lines, lambda words, i: F.struct(i.cast("long").alias("line"), words.alias("words"))),
-                    lambda x: F.size(x["words"]) > 0)
+    stretch = max(1, reach // 2)
+    pieces = lambda words, i: F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(stretch)), lambda k: F.struct(
+        i.cast("long").alias("line"), F.slice(words, k + 1, F.lit(stretch)).alias("words")))
+    full = F.filter(F.flatten(F.transform(lines, pieces)), lambda x: F.size(x["words"]) > 0)
 
     def blocks(full: Column, starts: Column) -> Column:
         # Each later line has a word at least, so ``reach`` lines hold all words within reach.
@@ -124,8 +129,9 @@ def license_scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, template
     first = F.get(F.array_intersect("template", "words"), F.lit(0)) == F.col("word")
     found = pairs.where((F.size("words") >= F.col("need")) & (room >= F.col("need")) & first).where(
         (shared >= F.col("need")) & ((own >= F.col("need")) | (after < shared))).select(
-        "row", F.struct("line", "label", (shared / F.size("template")).alias("containment")).alias("block"))
-    per_row = found.groupBy("row").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+        "row", "line", "label", (shared / F.size("template")).alias("containment"))
+    found = found.groupBy("row", "line", "label").agg(F.max("containment").alias("containment"))
+    per_row = found.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("line", "label", "containment"))).alias("blocks"))
     empty = F.array().cast("array<struct<line: bigint, label: string, containment: double>>")
     return rows.join(per_row, "row", "left").select("doc_id", "n_words", "places", F.coalesce("blocks", empty).alias("blocks"))
 
