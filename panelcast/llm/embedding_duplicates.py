@@ -75,6 +75,19 @@ def _probes(quantiser: Quantiser, reach: float):
     return run
 
 
+def merged(low: np.ndarray, p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """The smallest place reachable from each place, after links p-q are added to those that ``low`` stands for."""
+    p, q = np.divmod(np.unique(low[p] * len(low) + low[q]), len(low))
+    root, before = np.arange(len(low)), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        least = np.minimum(root[p], root[q])
+        np.minimum.at(root, p, least)
+        np.minimum.at(root, q, least)
+        root = root[root]
+    return root[low]
+
+
 def _links(quantiser: Quantiser, cosine: float, reach: float):
     def run(key, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         found = {"node": [], "links": [], "other": []}
@@ -84,31 +97,26 @@ def _links(quantiser: Quantiser, cosine: float, reach: float):
             x, y = _unit(matrix(queries.column("vector"))), _unit(matrix(candidates.column("vector")))
             centre = quantiser.coarse[key[0].as_py()]
             codes, error = quantiser.encode(y - centre)
-            a, b = [], []
+            # Each vector points to the smallest one that links within the block lead to, merged slice by slice.
+            nodes = np.unique(np.concatenate([mine, theirs]))
+            at_mine, at_theirs, low = np.searchsorted(nodes, mine), np.searchsorted(nodes, theirs), np.arange(len(nodes))
+            links, linked = np.zeros(len(x), np.int64), np.zeros(len(nodes), bool)
             for first in range(0, len(x), 256):
                 part = x[first:first + 256]
                 far = sum(t[:, c] for t, c in zip(quantiser.tables(part - centre), codes))
                 i, j = np.nonzero(far <= (reach + error + 1e-6)**2)
-                same = (part[i] * y[j]).sum(1) >= cosine
-                a.append(i[same] + first)
-                b.append(j[same])
-            a, b = np.concatenate(a), np.concatenate(b)
-            other = (mine[a] != theirs[b])
-            a, b = a[other], b[other]
-            links = np.bincount(a, copies[b], len(mine)).astype(np.int64)
-            # Each vector points to the smallest one that links within the block lead to.
-            nodes, place = np.unique(np.concatenate([mine[a], theirs[b]]), return_inverse=True)
-            p, q = place[:len(a)], place[len(a):]
-            low, before = np.arange(len(nodes)), None
-            while before is None or (low != before).any():
-                before = low.copy()
-                least = np.minimum(low[p], low[q])
-                np.minimum.at(low, p, least)
-                np.minimum.at(low, q, least)
-                low = low[low]
+                value = (part @ y.T)[i, j]
+                near = np.flatnonzero(np.abs(value - cosine) < 1e-9)  # a matrix product rounds in its own order
+                value[near] = (part[i[near]] * y[j[near]]).sum(1)
+                same = (value >= cosine) & (mine[i + first] != theirs[j])
+                i, j = i[same] + first, j[same]
+                links += np.bincount(i, copies[j], len(x)).astype(np.int64)
+                linked[at_mine[i]] = linked[at_theirs[j]] = True
+                low = merged(low, at_mine[i], at_theirs[j])
+            nodes, low = nodes[linked], nodes[low[linked]]
             own = np.flatnonzero(links)
             found = {"node": np.concatenate([mine[own], nodes]), "links": np.concatenate([links[own], np.zeros(len(nodes), np.int64)]),
-                     "other": np.concatenate([mine[own], nodes[low]])}
+                     "other": np.concatenate([mine[own], low])}
         return pa.table({n: pa.array(c, pa.int64()) for n, c in found.items()})
     return run
 
@@ -158,7 +166,10 @@ def embedding_groups(vectors: DataFrame, cosine: float = 0.98, sample_rows: int
         found = links if found is None else found.union(links)
     found = spark.createDataFrame([], "node long, links long, other long") if found is None else staged(found, "embeddings")
 
-    groups = components(found.selectExpr("node a", "other b"), "embeddings")
+    # An id with several vectors joins the classes of all of them.
+    several = rows.where("k1 is not null").groupBy("vec_id").agg(F.min(F.struct("k1", "k2")).alias("lo"), F.max(F.struct("k1", "k2")).alias("hi"))
+    own = rows.join(several.where("lo != hi").select("vec_id"), "vec_id").join(classes, ["k1", "k2"]).select("vec_id", "node")
+    groups = components(found.selectExpr("node a", "other b").union(own), "embeddings")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = classes.select("k1", "k2", "node", "copies").join(links, "node", "left").join(groups, "node", "left")
     return rows.select("vec_id", "k1", "k2").join(named, ["k1", "k2"], "left").select(
