@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm import (language, licenses, mixing, near_duplicates, packing, pii, quality, repeated_passages)
+from panelcast.llm import (common, language, licenses, mixing, near_duplicates, ngrams, packing, pii, quality, repeated_passages)
 
 SCHEMA = "doc_id long, text string, lang string, source string, id long, version string, row int"
 
@@ -54,9 +54,31 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
-@pytest.mark.parametrize("shared", [1, 32768])
-def test_repeated_passages_equal_brute_force(docs, texts, empty, monkeypatch, shared):
+def test_an_id_with_several_texts_joins_their_groups(spark):
+    draw = np.random.default_rng(8)
+    one, two = (" ".join("".join(draw.choice(list("abcdefgh"), 5)) for _ in range(50)) for _ in range(2))
+    rows = spark.createDataFrame([(2, one), (3, two), (5, one), (5, two)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicate_groups(rows).collect()} == {2}
+
+
+def test_links_between_near_copies_of_one_text(spark):
+    """Copies with a fifth of their words replaced, around the bound of similarity."""
+    draw = np.random.default_rng(9)
+    base = draw.integers(1, 2**62, 200)
+    sets = [np.where(draw.random(200) < rate, draw.integers(1, 2**62, 200), base) for rate in np.linspace(0, 0.25, 60)]
+    rows = [(i, 0, i, 200, [int(x) for x in s]) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "id long, version long, component long, n int, shingles array<long>")
+    want = {(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets) if i < j and 100 * len({*x} & {*y}) >= 80 * len({*x} | {*y})}
+    assert {tuple(r) for r in near_duplicates.links_between(table, 80).collect()} == want
+    compared = near_duplicates.candidate_pairs(table, 80).count()
+    assert len(want) <= compared < 60 * 59 / 2
+
+
+@pytest.mark.parametrize("shared, stretch", [(1, 1 << 21), (32768, 1 << 21), (32768, 700)])
+def test_repeated_passages_equal_brute_force(docs, texts, empty, monkeypatch, shared, stretch):
     monkeypatch.setattr(repeated_passages, "SHARED_STRINGS", shared)
+    monkeypatch.setattr(repeated_passages, "SLICE_BYTES", stretch)
+    monkeypatch.setattr(common, "SLICE_BYTES", stretch)
     raw = [(i, (t or "").encode()) for i, t in texts]
     seen: dict[bytes, int] = {}
     for _, t in raw:
@@ -115,6 +137,14 @@ def test_personal_data_keeps_every_exact_match(docs, spark, empty):
     assert pii.personal_data(empty).count() == 0 and pii.mask_personal_data(docs).columns == docs.columns
 
 
+def test_tagger_on_lines_it_has_not_seen():
+    # Made-up numbers.
+    tagger = pii.SpanTagger()
+    lines = ["tel. 0711 555 0123 from nine", "call (312) 555-0166 please", "100-200-3000 units", "write to eva (at) example.com today"]
+    assert [[line[a:b] for a, _, b in own] for line, own in zip(lines, tagger.spans(lines))] == [
+        ["0711 555 0123"], ["(312) 555-0166"], [], ["eva (at) example.com"]]
+
+
 def test_mix_meets_targets(docs, texts, empty):
     rows = mixing.mixing_plan(docs.select(docs.id.alias("row"), "source", mixing.word_count(docs.text).alias("size"))).collect()
     assert len(rows) == len(texts)
@@ -178,7 +208,12 @@ def test_license_notices_may_be_wrapped(spark):
            for r in licenses.license_scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
     assert {label: got[label] for label in notices} == {label: [(2, label)] for label in notices}
     assert got["twice"] == [(0, "cc-by-nc"), (1, "cc-by-nc")] and got["words"] == [(6, "mpl")]
-    assert got["far"] == [] and got["long line"] == [(0, "mpl")]
+    assert got["far"] == [] and got["long line"] == []
+    # Everyday words of a template far apart on one line, and a notice deep in a long line.
+    spread = " ".join(w + " word" * 60 for w in licenses.TEMPLATES["isc"].split())
+    rows = [(1, spread), (2, "word " * 3000 + licenses.TEMPLATES["isc"] + " word" * 3000)]
+    got = licenses.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert got[0].blocks == [] and [(b.line, b.label) for b in got[1].blocks] == [(0, "isc")]
 
 
 def test_languages_on_held_out_texts(spark, empty):
@@ -195,6 +230,17 @@ def test_languages_on_held_out_texts(spark, empty):
     assert language.identify_languages(empty).count() == 0
 
 
+def test_a_text_counts_the_same_beside_any_other():
+    texts = ["un", "", "the end", "u", "été", "zz"]
+    for size in (2, 3, 4):
+        alone = []
+        for t in texts:
+            data = np.frombuffer(t.encode(), np.uint8)
+            alone += ngrams.grams(data, np.array([0, len(data)]), size, lower=True).tolist()
+        offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+        assert ngrams.grams(np.frombuffer("".join(texts).encode(), np.uint8), offsets, size, lower=True).tolist() == alone
+
+
 def test_quality_prefers_texts_like_the_target(spark, docs, empty):
     draw = np.random.default_rng(2)
     clean = [(i, " ".join(draw.choice(["hill", "river", "stone", "green"], 40))) for i in range(80)]

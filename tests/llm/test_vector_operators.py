@@ -35,6 +35,11 @@ def test_best_matches_equal_all_pairs(spark, rows):
     assert top_matches.best_matches(table.where("false"), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_an_id_with_several_vectors_joins_their_groups(spark):
+    rows = [(2, [1.0, 0.0], 0, "n"), (3, [0.0, 1.0], 0, "n"), (5, [1.0, 0.0], 0, "n"), (5, [0.0, 1.0], 0, "n")]
+    assert {r.component_id for r in embedding_duplicates.embedding_groups(spark.createDataFrame(rows, SCHEMA)).collect()} == {2}
+
+
 def test_embedding_groups_equal_all_pairs(spark, rows):
     table = spark.createDataFrame(rows, SCHEMA)
     own = [(i, np.array(v, float), y) for i, v, y, _ in rows if v and None not in v and np.isfinite(v).all() and any(v) and y is not None]
