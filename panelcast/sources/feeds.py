@@ -24,6 +24,7 @@ from panelcast import spec
 from panelcast.functions.calendar import period_index, wall_clock_micros
 from panelcast.functions.codes import ASCII_ONLY, is_model_code, nfc, nfc_lookup, normalise_code, trim_white
 from panelcast.functions.numeric import nan_to_null
+from panelcast.sources.csv_files import read_csv
 from panelcast.sources.schemas import TABLE_SCHEMAS
 
 # Above this many distinct non-ASCII spellings, names are normalised in
@@ -41,12 +42,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
-    """Read a table with a declared schema; CSV files need a header row."""
+    """Read a table with a declared schema; columns of CSV files are found by their header."""
     fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", "true").csv(path)
-    return reader.format(fmt).load(path)
+        return read_csv(spark, path, schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.sources.csv_files import read_csv
+
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 
@@ -44,7 +46,7 @@ def write_validation(df: DataFrame, path: str, partition_by: Sequence[str] = ("r
 
 
 def read_forecast_files(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Read forecast CSV files with a declared schema: ``id`` then DOUBLE forecast columns."""
+    """``id`` and DOUBLE forecast columns of CSV files, found by their header."""
     schema = T.StructType([T.StructField("id", T.LongType())]
                           + [T.StructField(c, T.DoubleType()) for c in columns])
-    return spark.read.schema(schema).option("header", "true").csv(list(paths))
+    return read_csv(spark, paths, schema)
