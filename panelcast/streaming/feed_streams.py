@@ -52,6 +52,12 @@ def run_until_drained(stream: DataFrame, checkpoint_dir: str, on_batch: Callable
     query.awaitTermination()
 
 
+def stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stream's result table; empty while no valid row has arrived."""
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns) if path_exists(spark, path) else empty
+
+
 def delay_days(c: str = "loaded_at"):
     """Fractional days from the end of the row's month to ``c``."""
     return days_after_month_end(c)
@@ -75,7 +81,7 @@ def stream_sales_upsert(spark: SparkSession, landing_dir: str, root: str | None
 
 # ------------------------------------------------------------------ totals per region and month
 
-TOTALS_COLUMNS = ("adcode", "regYear", "regMonth", "total_sales", "models")
+TOTALS_SCHEMA = "adcode int, regYear int, regMonth int, total_sales bigint, models bigint"
 
 
 def region_month_totals(clean: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def stream_region_month_totals(spark: SparkSession, landing_dir: str, root: str
             replace_partitions(region_month_totals(rows), totals, spec.PERIOD_KEYS)
 
     run_until_drained(read_landing(spark, landing_dir, SALES_SCHEMA, files_per_batch), f"{root}/_stream", on_batch)
-    return spark.read.parquet(totals).select(*TOTALS_COLUMNS)
+    return stored(spark, totals, TOTALS_SCHEMA)
 
 
 # ------------------------------------------------------------------ late arrivals
@@ -154,8 +160,9 @@ def late_alert_schema() -> T.StructType:
 
 # ------------------------------------------------------------------ enrichment
 
-ENRICHED_STREAM_COLUMNS = ("adcode", "model", "regYear", "regMonth", "mt", "salesVolume", "popularity",
-                           "carCommentVolum", "newsReplyVolum")
+ENRICHED_STREAM_SCHEMA = ("adcode int, model string, regYear int, regMonth int, mt int, salesVolume bigint, popularity bigint, "
+                          "carCommentVolum bigint, newsReplyVolum bigint")
+ENRICHED_STREAM_COLUMNS = tuple(c.split()[0] for c in ENRICHED_STREAM_SCHEMA.split(", "))
 
 
 def stream_enrich_sales(spark: SparkSession, tables_dir: str, landing_dir: str, root: str | None = None,
@@ -187,7 +194,7 @@ def stream_enrich_sales(spark: SparkSession, tables_dir: str, landing_dir: str,
         replace_partitions(enrich(sales, search, replies).select(*ENRICHED_STREAM_COLUMNS), out, spec.PERIOD_KEYS)
 
     run_until_drained(read_landing(spark, landing_dir, SALES_SCHEMA, files_per_batch), f"{root}/_stream", on_batch)
-    return spark.read.parquet(out).select(*ENRICHED_STREAM_COLUMNS)
+    return stored(spark, out, ENRICHED_STREAM_SCHEMA)
 
 
 # ------------------------------------------------------------------ forecast scores
@@ -219,4 +226,4 @@ def stream_forecast_scores(spark: SparkSession, tables_dir: str, landing_dir: st
 
     run_until_drained(read_landing(spark, landing_dir, FORECASTS_SCHEMA, files_per_batch), f"{root}/_stream",
                       on_batch)
-    return spark.read.parquet(out).select("recipe", "variant", "n_models", "score")
+    return stored(spark, out, "recipe string, variant string, n_models bigint, score double")
