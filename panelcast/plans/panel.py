@@ -165,6 +165,21 @@ def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_ops.append_horizon(history, requests, panel_ops.first_body_type(sales))
 
 
+def build_panel_before(spark: SparkSession, tables_dir: str, first_mt: int, steps: int = spec.HORIZON_STEPS) -> DataFrame:
+    """The panel as it would be built to forecast ``steps`` months from ``first_mt`` on.
+
+    History, outlier statistics and body types come from earlier months only.
+    The rows to forecast are the series-months with registrations; their
+    target, signals and id are NULL.
+    """
+    tables = clean_tables(spark, tables_dir)
+    sales = checkpoint(tables["sales"])
+    known = {name: df.where(F.col("mt") < first_mt) for name, df in (tables | {"sales": sales}).items()}
+    asked = sales.where(F.col("mt").between(first_mt, first_mt + steps - 1)).select(
+        F.lit(None).cast("bigint").alias("id"), "adcode", "model", "regYear", "regMonth", "mt", F.lit(True).alias("valid"))
+    return panel_ops.append_horizon(build_cleaned_history(spark, tables_dir, tables=known), asked, panel_ops.first_body_type(known["sales"]))
+
+
 def build_sales_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 28-month panel with empty side signals, for jobs that need keys, sales and body types only."""
     sales = feeds.clean_feed(spark, tables_dir, "sales")
@@ -223,5 +238,6 @@ def time_split_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_ops.time_split_roles(build_sales_panel(spark, tables_dir))
 
 
-def history_of(panel: DataFrame) -> DataFrame:
-    return panel.where(F.col("mt") <= spec.HISTORY_LAST_MT)
+def history_of(panel: DataFrame, first_mt: int = spec.HORIZON_FIRST_MT) -> DataFrame:
+    """The rows before the first month to forecast."""
+    return panel.where(F.col("mt") < first_mt)

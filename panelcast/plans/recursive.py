@@ -77,7 +77,7 @@ def run_recursive(spark: SparkSession, panel: DataFrame, forecaster: Forecaster,
         mt = first_mt + s - 1
         step_dir = f"{run_dir}/step={s}"
         if not is_complete(spark, step_dir):
-            current = current_panel(spark, run_dir, done)
+            current = current_panel(spark, run_dir, done, first_mt)
             raw = forecaster(current, mt)
             rows = current.where(F.col("mt") == mt).select("id", *spec.SERIES_KEYS, "mt")
             fed = (rows.join(raw.select(*spec.SERIES_KEYS, "mt", "raw"), [*spec.SERIES_KEYS, "mt"], "left")

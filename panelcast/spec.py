@@ -67,14 +67,6 @@ SALE_MONTH_WEIGHTS = {1: 5, 2: 1, 3: 2, 4: 2, 5: 2, 6: 2, 7: 2, 8: 3, 9: 3, 10:
 # Anchors of the month-distance features month_to_12, month_to_2 and month_to_1.
 MONTH_ANCHORS = (12, 2, 1)
 
-# Recipe B's default list of car models flagged by month_type_feature; runs
-# on other data pass their own list.
-LISTED_MODELS = (
-    "5f727f32393ade77", "9a390098bf87b814", "3c974920a76ac9c1",
-    "7aab7fca2470987e", "04e66e578f653ab9", "32d3069d17aa47c2", "a9a43d1a7ecbe75d",
-    "a432c483b5beb856", "b4be3a4917289c82", "f5d69960089c3614",
-)
-
 # Recipe B scales the rounded forecasts of steps 1 and 2 before feedback.
 RECIPE_B_STEP_SCALE = {1: 0.98, 2: 1.02}
 
