@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import spec
@@ -54,6 +54,12 @@ def per_fold(df: DataFrame) -> DataFrame:
     return df.withColumn("valid_mt", F.explode(F.array(*map(F.lit, months))))
 
 
+def cutoff(month: Column, delay_days: int) -> Column:
+    """The moment at which a month is forecast: ``delay_days`` after it began."""
+    began = F.make_date((F.lit(spec.BASE_YEAR) + F.floor((month - 1) / 12)).cast("int"), (month - 1) % 12 + 1, F.lit(1))
+    return F.date_add(began, delay_days).cast("timestamp_ntz")
+
+
 def sales_as_known(spark: SparkSession, tables_dir: str, delay_days: int = 30) -> DataFrame:
     """The clean history as it stood ``delay_days`` after each validation month began, beside today's values.
 
@@ -61,10 +67,7 @@ def sales_as_known(spark: SparkSession, tables_dir: str, delay_days: int = 30) -
     a backtest on this table sees what a forecaster would have seen.
     """
     rows = checkpoint(feeds.valid_rows(feeds.read_named(spark, tables_dir, "sales_monthly"), feeds.SALES))
-    began = F.make_date((F.lit(spec.BASE_YEAR) + F.floor((F.col("valid_mt") - 1) / 12)).cast("int"),
-                        (F.col("valid_mt") - 1) % 12 + 1, F.lit(1))
-    known = per_fold(rows).where((F.col("mt") < F.col("valid_mt"))
-                                 & (F.col("loaded_at") <= F.date_add(began, delay_days).cast("timestamp_ntz")))
+    known = per_fold(rows).where((F.col("mt") < F.col("valid_mt")) & (F.col("loaded_at") <= cutoff(F.col("valid_mt"), delay_days)))
     known = feeds.pick_winners(known, ["valid_mt", *spec.SERIES_KEYS, "mt"],
                                ["valid_mt", *spec.SERIES_KEYS, "mt", "salesVolume", "loaded_at"], feeds.SALES.order())
     final = feeds.reduce_latest(rows, feeds.SALES).select(

@@ -145,7 +145,12 @@ def build_cleaned_history(spark: SparkSession, tables_dir: str, approx: bool = F
     The enriched rows are read twice (statistics, then replacement), so
     they are materialised once in the checkpoint folder.
     """
-    enriched = checkpoint(build_enriched(spark, tables_dir, tables))
+    return clean_history(tables or clean_tables(spark, tables_dir), approx)
+
+
+def clean_history(tables: dict[str, DataFrame], approx: bool = False) -> DataFrame:
+    """As ``build_cleaned_history``, from the clean sales, search and replies."""
+    enriched = checkpoint(panel_ops.enrich(tables["sales"], tables["search"], tables["replies"]))
     stats = clean_ops.collect_stats(clean_ops.signal_quartiles(enriched, approx=approx))
     out = clean_ops.replace_outliers(enriched, stats)
     return out.select("adcode", "model", "regYear", "regMonth", "mt", "salesVolume", *spec.SIGNALS)
@@ -174,10 +179,15 @@ def build_panel_before(spark: SparkSession, tables_dir: str, first_mt: int, step
     """
     tables = clean_tables(spark, tables_dir)
     sales = checkpoint(tables["sales"])
-    known = {name: df.where(F.col("mt") < first_mt) for name, df in (tables | {"sales": sales}).items()}
+    return panel_to_forecast(tables | {"sales": sales}, sales, first_mt, steps)
+
+
+def panel_to_forecast(tables: dict[str, DataFrame], sales: DataFrame, first_mt: int, steps: int) -> DataFrame:
+    """The panel from the clean ``tables`` before ``first_mt``, with an empty row for each row of ``sales`` in the months to forecast."""
+    known = {name: df.where(F.col("mt") < first_mt) for name, df in tables.items()}
     asked = sales.where(F.col("mt").between(first_mt, first_mt + steps - 1)).select(
         F.lit(None).cast("bigint").alias("id"), "adcode", "model", "regYear", "regMonth", "mt", F.lit(True).alias("valid"))
-    return panel_ops.append_horizon(build_cleaned_history(spark, tables_dir, tables=known), asked, panel_ops.first_body_type(known["sales"]))
+    return panel_ops.append_horizon(clean_history(known), asked, panel_ops.first_body_type(known["sales"]))
 
 
 def build_sales_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
