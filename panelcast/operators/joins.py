@@ -1,28 +1,20 @@
-"""Joins whose small side is broadcast only after its size is checked.
-
-Group tables such as (body type, year) means have a handful of rows, but
-nothing guarantees it. ``join_small`` reads at most ``max_rows + 1`` rows
-of the small side: within the bound they are shipped to every task as a
-broadcast table (the big side is not shuffled at all); beyond it the join
-falls back to a shuffle join, where AQE can still split skewed partitions.
-"""
+"""Joins with tables that are usually small but grow with the data."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# Largest small side broadcast by row count (a few MB at most for group tables).
-BROADCAST_ROWS = 100_000
+from panelcast.session import checkpoint
+
 
+def join_small(big: DataFrame, small: DataFrame, on: list[str] | Column, how: str = "left") -> DataFrame:
+    """``big.join(small, on, how)`` with ``small`` stored first, so that Spark plans with its real size.
 
-def join_small(big: DataFrame, small: DataFrame, on: list[str] | Column, how: str = "left",
-               max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``big.join(small, on, how)`` with ``small`` broadcast when it has at most ``max_rows`` rows."""
+    Group tables such as (body type, year) means have a handful of rows, but
+    nothing guarantees it. Below ``spark.sql.autoBroadcastJoinThreshold``
+    Spark sends the stored table to every task and leaves ``big`` where it
+    is; above, it shuffles both sides and splits skewed partitions.
+    """
     if big.isStreaming or small.isStreaming:
         return big.join(small, on, how)
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        local = big.sparkSession.createDataFrame(rows, small.schema)
-        return big.join(F.broadcast(local), on, how)
-    return big.join(small, on, how)
+    return big.join(checkpoint(small), on, how)

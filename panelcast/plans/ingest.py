@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.codes import normalise_code
 from panelcast.functions.calendar import period_index
-from panelcast.session import new_run_dir
+from panelcast.session import checkpoint, new_run_dir
 from panelcast.sources import feeds
 from panelcast.sources.feeds import FEEDS, FeedRules, read_named, write_table
 
@@ -133,10 +133,14 @@ def _read_back(clean: DataFrame, path: str, rules: FeedRules) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, tables_dir: str, feed: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest one feed: write ``clean`` (partitioned) and ``quarantine``; return the clean table."""
+    """Ingest one feed: write ``clean`` (partitioned) and ``quarantine``; return the clean table.
+
+    The checked rows are stored, so that both tables come from one pass over the feed.
+    """
     rules = FEEDS[feed]
     out_dir = out_dir or new_run_dir(spark, f"ingest_{feed}")
-    clean, quarantine = feeds.ingest(read_named(spark, tables_dir, rules.table), rules)
+    rows = checkpoint(feeds.checked(read_named(spark, tables_dir, rules.table), rules))
+    clean, quarantine = feeds.split_checked(rows, rules)
     write_table(quarantine, f"{out_dir}/quarantine", ("reason",))
     write_table(clean, f"{out_dir}/clean", rules.partition_by)
     return _read_back(clean, f"{out_dir}/clean", rules)

@@ -67,9 +67,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Store ``df`` as Parquet in the shared folder and read it back, which cuts its lineage.
+
+    Later steps read only the columns and row groups they need, and Spark
+    knows the stored size when it plans their joins.
+    """
+    folder = new_run_dir(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _fs_and_path(spark: SparkSession, path: str):

@@ -249,7 +249,11 @@ def ingest(raw: DataFrame, rules: FeedRules) -> tuple[DataFrame, DataFrame]:
 
     ``quarantine`` holds every invalid raw row, normalised, with its reason.
     """
-    rows = checked(raw, rules)
+    return split_checked(checked(raw, rules), rules)
+
+
+def split_checked(rows: DataFrame, rules: FeedRules) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) of checked rows."""
     clean = reduce_latest(rows.where(F.col("reason").isNull()), rules)
     quarantine = rows.where(F.col("reason").isNotNull())
     return clean, quarantine
@@ -290,7 +294,13 @@ def row_outcomes(raw: DataFrame, rules: FeedRules) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a table as Parquet, replacing whatever the folder held before."""
+    """Write a table as Parquet, replacing whatever the folder held before.
+
+    Rows of a partition are gathered first, so that it gets few files however
+    many tasks made them; Spark splits partitions beyond its advisory size.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

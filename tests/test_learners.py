@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -57,6 +58,23 @@ def test_fitting_stops_when_patience_runs_out(spark):
     assert short.rounds == best == len(short.model.trees)
 
 
+def test_losses_read_together_equal_those_read_each_round(spark):
+    data = _seasonal(spark, n_series=6)
+    bad = data.withColumn("label", F.lit(-100.0)).where("level > 50")
+    p = learn.BoostParams(max_rounds=7, depth=2, rate=0.5, patience=2, refit_extra=1, seed=1, checkpoint_every=1)
+    for valid in (data, bad):
+        single, block = (learn.fit(data, replace(p, checkpoint_every=n), valid) for n in (1, 4))
+        assert single.rounds == block.rounds == len(block.model.trees)
+        assert block.valid_curve == pytest.approx(single.valid_curve, abs=1e-9)
+        assert block.train_curve == pytest.approx(single.train_curve, abs=1e-9)
+
+
+def test_last_round_ends_patience():
+    assert learn.last_round([3, 2, 2, 2.5, 1], 2) == 4
+    assert learn.last_round([3, 2, 2], 2) is None
+    assert learn.last_round([], 2) is None
+
+
 def test_gamma_newton_steps_match_hand_values(spark):
     # Two leaves: labels 2 and 4 (feature 0), 10 and 16 (feature 1); mean 8, so exp(F0) = 8.
     df = spark.createDataFrame([(Vectors.dense([0.0]), 2.0), (Vectors.dense([0.0]), 4.0),
