@@ -4,9 +4,10 @@ Each job reads a landing folder of Parquet files as a stream (declared
 schema, ``maxFilesPerTrigger`` files per micro-batch) and handles every
 micro-batch with ``foreachBatch``:
 
-* the raw rows are upserted into a stored clean table (``UpsertStore``),
-  keyed by the micro-batch id, so a batch replayed after a restart is
-  recognised and never applied twice;
+* the raw rows are added to a stored clean table (``UpsertStore``), keyed by
+  the micro-batch id, so a batch replayed after a restart is recognised and
+  never applied twice; once the landing folder is drained, the table's
+  partitions are rewritten with them;
 * derived tables (totals, enriched rows, scores) are recomputed for the
   partitions the batch touched only, and replace those partitions.
 
@@ -76,6 +77,7 @@ def stream_sales_upsert(spark: SparkSession, landing_dir: str, root: str | None
     store = sales_store(spark, root)
     run_until_drained(read_landing(spark, landing_dir, SALES_SCHEMA, files_per_batch), f"{root}/_stream",
                       lambda df, bid: store.apply(df, bid))
+    store.merge()
     return store.read()
 
 
@@ -105,6 +107,7 @@ def stream_region_month_totals(spark: SparkSession, landing_dir: str, root: str
             replace_partitions(region_month_totals(rows), totals, spec.PERIOD_KEYS)
 
     run_until_drained(read_landing(spark, landing_dir, SALES_SCHEMA, files_per_batch), f"{root}/_stream", on_batch)
+    store.merge()
     return stored(spark, totals, TOTALS_SCHEMA)
 
 
@@ -133,7 +136,7 @@ def stream_late_alerts(spark: SparkSession, landing_dir: str, root: str | None =
         arrivals = rows.select(*key, "loaded_at")
         periods = [tuple(r) for r in arrivals.select(*spec.PERIOD_KEYS).distinct().collect()]
         seen = arrivals
-        if periods and first_seen.exists():
+        if periods and first_seen.applied():
             earlier = first_seen.read().where(partition_filter(spec.PERIOD_KEYS, periods))
             seen = seen.unionByName(earlier.select(*key, "loaded_at"))
         earliest = seen.groupBy(*key).agg(F.min("loaded_at").alias("_first"))
@@ -145,6 +148,7 @@ def stream_late_alerts(spark: SparkSession, landing_dir: str, root: str | None =
         first_seen.apply(arrivals, bid)
 
     run_until_drained(read_landing(spark, landing_dir, SALES_SCHEMA, files_per_batch), f"{root}/_stream", on_batch)
+    first_seen.merge()
     if not path_exists(spark, f"{root}/alerts"):
         return spark.createDataFrame([], late_alert_schema())
     return spark.read.schema(late_alert_schema()).parquet(f"{root}/alerts/*").select(*ALERT_COLUMNS)
@@ -194,6 +198,7 @@ def stream_enrich_sales(spark: SparkSession, tables_dir: str, landing_dir: str,
         replace_partitions(enrich(sales, search, replies).select(*ENRICHED_STREAM_COLUMNS), out, spec.PERIOD_KEYS)
 
     run_until_drained(read_landing(spark, landing_dir, SALES_SCHEMA, files_per_batch), f"{root}/_stream", on_batch)
+    store.merge()
     return stored(spark, out, ENRICHED_STREAM_SCHEMA)
 
 
@@ -226,4 +231,5 @@ def stream_forecast_scores(spark: SparkSession, tables_dir: str, landing_dir: st
 
     run_until_drained(read_landing(spark, landing_dir, FORECASTS_SCHEMA, files_per_batch), f"{root}/_stream",
                       on_batch)
+    store.merge()
     return stored(spark, out, "recipe string, variant string, n_models bigint, score double")
