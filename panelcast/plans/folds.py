@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import spec
+from panelcast.functions.calendar import period_index
 from panelcast.operators import features as feat
 from panelcast.operators import panel as panel_ops
 from panelcast.operators.joins import join_small
@@ -48,6 +49,9 @@ SELECT valid_mt, adcode, model, mt, bt_ry_mean, ad_ry_mean, md_ry_mean,
 FROM means"""
 
 
+FOLDS = range(spec.VALID_FIRST_MT, spec.VALID_LAST_MT + 1)
+
+
 def per_fold(df: DataFrame) -> DataFrame:
     """Each row once for every validation month, as ``valid_mt``."""
     months = range(spec.VALID_FIRST_MT, spec.VALID_LAST_MT + 1)
@@ -66,14 +70,16 @@ def sales_as_known(spark: SparkSession, tables_dir: str, delay_days: int = 30) -
     Late rows and restatements that arrived after that moment are left out, so
     a backtest on this table sees what a forecaster would have seen.
     """
-    rows = checkpoint(feeds.valid_rows(feeds.read_named(spark, tables_dir, "sales_monthly"), feeds.SALES))
-    known = per_fold(rows).where((F.col("mt") < F.col("valid_mt")) & (F.col("loaded_at") <= cutoff(F.col("valid_mt"), delay_days)))
-    known = feeds.pick_winners(known, ["valid_mt", *spec.SERIES_KEYS, "mt"],
-                               ["valid_mt", *spec.SERIES_KEYS, "mt", "salesVolume", "loaded_at"], feeds.SALES.order())
-    final = feeds.reduce_latest(rows, feeds.SALES).select(
-        *spec.SERIES_KEYS, "mt", F.col("salesVolume").alias("final_salesVolume"))
-    return known.join(final, [*spec.SERIES_KEYS, "mt"]).select(
-        "valid_mt", *spec.SERIES_KEYS, "mt", "salesVolume", "loaded_at", "final_salesVolume")
+    key, version = list(spec.SALES_KEY), F.struct("loaded_at", "salesVolume")
+    rows = feeds.valid_rows(feeds.read_named(spark, tables_dir, "sales_monthly"), feeds.SALES).where(F.col("adcode").isNotNull())
+    # The latest version, then the larger value; the other tie rules choose between equal values.
+    latest = rows.repartition(*key).groupBy(*key).agg(F.max(version).alias("final"), *[
+        F.max(F.when((F.col("mt") < v) & (F.col("loaded_at") <= cutoff(F.lit(v), delay_days)), version)).alias(f"known_{v}")
+        for v in FOLDS])
+    folds = F.inline(F.array(*[F.struct(F.lit(v).alias("valid_mt"), F.col(f"known_{v}").alias("known")) for v in FOLDS]))
+    return latest.select(*spec.SERIES_KEYS, period_index().alias("mt"), "final", folds).where("known IS NOT NULL").select(
+        "valid_mt", *spec.SERIES_KEYS, "mt", "known.salesVolume", "known.loaded_at",
+        F.col("final.salesVolume").alias("final_salesVolume"))
 
 
 def fold_group_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from panelcast.plans import folds
 from panelcast.session import path_exists
 from panelcast.sources import feeds
 from panelcast.sources.feeds import SALES
@@ -39,3 +40,8 @@ def test_only_plain_columns_are_shuffled_to_find_winners(spark):
     plan = plan_of(feeds.pick_winners(rows, SALES.key, ["adcode", "model", "regYear", "regMonth", "salesVolume"], SALES.order()))
     assert plan.count("Exchange") == 1
     assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_past_states_take_one_shuffle(spark, small_dir):
+    plan = plan_of(folds.sales_as_known(spark, small_dir))
+    assert plan.count("Exchange") == 1 and "Generate" not in plan[plan.index("Exchange"):]
