@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast import spec
 from panelcast.functions.calendar import period_index
+from panelcast.functions.numeric import ratio
 from panelcast.operators import features as feat
 from panelcast.operators import panel as panel_ops
 from panelcast.operators.joins import join_small
@@ -52,12 +53,6 @@ FROM means"""
 FOLDS = range(spec.VALID_FIRST_MT, spec.VALID_LAST_MT + 1)
 
 
-def per_fold(df: DataFrame) -> DataFrame:
-    """Each row once for every validation month, as ``valid_mt``."""
-    months = range(spec.VALID_FIRST_MT, spec.VALID_LAST_MT + 1)
-    return df.withColumn("valid_mt", F.explode(F.array(*map(F.lit, months))))
-
-
 def cutoff(month: Column, delay_days: int) -> Column:
     """The moment at which a month is forecast: ``delay_days`` after it began."""
     began = F.make_date((F.lit(spec.BASE_YEAR) + F.floor((month - 1) / 12)).cast("int"), (month - 1) % 12 + 1, F.lit(1))
@@ -83,15 +78,27 @@ def sales_as_known(spark: SparkSession, tables_dir: str, delay_days: int = 30) -
 
 
 def fold_group_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yearly group means and the surge flag for each validation month, from the months before it only."""
-    sales = checkpoint(feeds.clean_feed(spark, tables_dir, "sales"))
+    """Yearly group means and the surge flag for each validation month, from the months before it only.
+
+    All months' values are attached to each registration row side by side, and
+    the rows are repeated per month last.
+    """
+    sales = checkpoint(feeds.clean_feed(spark, tables_dir, "sales").drop("province", "loaded_at"))
     rows = join_small(sales.drop("bodyType"), panel_ops.first_body_type(sales).select("model", "bodyType"), ["model"])
-    rows = per_fold(rows).where("mt <= valid_mt").withColumn(
-        "known", F.when(F.col("mt") < F.col("valid_mt"), F.col("salesVolume")))
-    flags = feat.season_ratio_flags(rows, "known", keys=("valid_mt", *spec.SERIES_KEYS)).select(
-        "valid_mt", *spec.SERIES_KEYS, "kpi_dog")
+    known = {v: F.when(F.col("mt") < v, F.col("salesVolume")) for v in FOLDS}
     out = rows
     for name, by in feat.GROUP_MEANS.items():
-        out = feat.attach_group_mean(out, ("valid_mt", *by), "known", name, source=rows)
-    return out.join(flags, ["valid_mt", *spec.SERIES_KEYS]).select(
-        "valid_mt", *spec.SERIES_KEYS, "mt", *feat.GROUP_MEANS, "kpi_dog")
+        means = rows.groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(F.array(*[F.avg(known[v]) for v in FOLDS]).alias(name))
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+        out = join_small(out, means, same[0] & same[1]).drop(*[f"_{c}" for c in by])
+    series = Window.partitionBy(*spec.SERIES_KEYS)
+
+    def mean_from(month: int, v: int) -> Column:
+        return F.avg(F.when(F.col("regMonth") >= month, known[v])).over(series)
+
+    out = out.where(F.col("adcode").isNotNull()).withColumn(
+        "kpi_dog", F.array(*[feat.surge_flag(ratio(mean_from(11, v), mean_from(7, v))) for v in FOLDS]))
+    names = (*feat.GROUP_MEANS, "kpi_dog")
+    folds = F.inline(F.array(*[F.struct(F.lit(v).alias("valid_mt"), *[F.col(c)[i].alias(c) for c in names])
+                               for i, v in enumerate(FOLDS)]))
+    return out.select(*spec.SERIES_KEYS, "mt", folds).where("mt <= valid_mt").select("valid_mt", *spec.SERIES_KEYS, "mt", *names)

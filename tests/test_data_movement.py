@@ -45,3 +45,8 @@ def test_only_plain_columns_are_shuffled_to_find_winners(spark):
 def test_past_states_take_one_shuffle(spark, small_dir):
     plan = plan_of(folds.sales_as_known(spark, small_dir))
     assert plan.count("Exchange") == 1 and "Generate" not in plan[plan.index("Exchange"):]
+
+
+def test_months_are_repeated_after_the_last_shuffle(spark, small_dir):
+    plan = plan_of(folds.fold_group_features(spark, small_dir))
+    assert "Generate" not in plan[plan.index("Exchange"):]
