@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from panelcast.operators import encode as enc
 from panelcast.plans import folds
 from panelcast.session import path_exists
 from panelcast.sources import feeds
@@ -50,3 +51,17 @@ def test_past_states_take_one_shuffle(spark, small_dir):
 def test_months_are_repeated_after_the_last_shuffle(spark, small_dir):
     plan = plan_of(folds.fold_group_features(spark, small_dir))
     assert "Generate" not in plan[plan.index("Exchange"):]
+
+
+def test_small_dictionaries_are_broadcast_beside_large_ones(spark):
+    codes = spark.createDataFrame([("a", "x", 0), ("b", "y", 1)], "feature string, value string, code int")
+    rows = spark.createDataFrame([("x", "y")], "a string, b string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        coded = enc.apply_codes(rows, codes, ["a", "b"], small=["a"])
+        plan = plan_of(coded)
+        assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
+        assert [tuple(r) for r in coded.collect()] == [(0, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
