@@ -50,7 +50,8 @@ def record_versions(valid: DataFrame, rules: feeds.FeedRules) -> DataFrame:
     Rows without an arrival time belong to no past state and are left out.
     """
     columns = [c for c in rules.columns if c != "mt"]
-    arrived = feeds.pick_winners(valid.where(F.col("loaded_at").isNotNull()), [*rules.key, "loaded_at"], columns, rules.order())
+    arrived = feeds.pick_winners(valid.where(F.col("loaded_at").isNotNull()), [*rules.key, "loaded_at"], columns, rules.order(),
+                                 dealt_by=rules.key)
     following = Window.partitionBy(*rules.key).orderBy("loaded_at")
     found = arrived.withColumns({"feed": F.lit(rules.feed), "mt": feeds.period_index(), "valid_from": F.col("loaded_at"),
                                  "valid_to": F.lead("loaded_at").over(following)})
@@ -70,7 +71,8 @@ def feed_version_history(spark: SparkSession, tables_dir: str, out_dir: str | No
         rules = feeds.FEEDS[name]
         part = record_versions(feeds.valid_rows(feeds.read_named(spark, tables_dir, rules.table), rules), rules)
         history = part if history is None else history.unionByName(part)
-    feeds.write_table(history, folder, ("feed",))
+    # Each task holds rows of one feed, so they need no gathering before the write.
+    history.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("feed").parquet(folder)
     return spark.read.schema(history.schema).parquet(folder).select(*history.columns)
 
 
