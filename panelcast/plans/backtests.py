@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelcast import spec
 from panelcast.functions.numeric import to_count
 from panelcast.operators import metrics
+from panelcast.operators.panel import enrich
 from panelcast.plans import recipes, recursive, versions
 from panelcast.plans.folds import cutoff
 from panelcast.plans.panel import build_panel_before, panel_to_forecast
@@ -83,7 +84,7 @@ def backtest_as_known(spark: SparkSession, tables_dir: str, both: Sequence[recip
         folder = f"{run_dir}/month={month}"
         if not is_complete(spark, f"{folder}/panel"):
             known = {feed: versions.state_at(history, feed, cutoff(F.lit(month), delay_days)) for feed in versions.VERSIONED}
-            panel_to_forecast(known, sales, month, 1).write.mode("overwrite").parquet(f"{folder}/panel")
+            panel_to_forecast(checkpoint(enrich(**known)), sales, month, 1).write.mode("overwrite").parquet(f"{folder}/panel")
         panel = spark.read.parquet(f"{folder}/panel")
         for recipe in both:
             for run in recipes.run_panel(spark, panel, replace(recipe, scale={}), variants, f"{folder}/recipe={recipe.name}", month, n_steps=1):

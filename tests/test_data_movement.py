@@ -43,6 +43,13 @@ def test_only_plain_columns_are_shuffled_to_find_winners(spark):
     assert "Aggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_panel_moves_no_region_names(spark, small_dir):
+    for feed in ("sales", "search"):
+        clean = feeds.clean_feed(spark, small_dir, feed, names=False)
+        assert "province" not in plan_of(clean)
+        assert clean.exceptAll(feeds.clean_feed(spark, small_dir, feed).drop("province")).isEmpty()
+
+
 def test_past_states_take_one_shuffle(spark, small_dir):
     plan = plan_of(folds.sales_as_known(spark, small_dir))
     assert plan.count("Exchange") == 1 and "Generate" not in plan[plan.index("Exchange"):]
