@@ -26,9 +26,10 @@ def _stored_panel(spark: SparkSession, tables_dir: str, first_mt: int, run_dir:
     return spark.read.parquet(folder)
 
 
-def _with_step_scores(spark: SparkSession, tables_dir: str, forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Forecasts beside what was registered, with the score of each step ahead on each of its rows."""
-    actual = feeds.clean_feed(spark, tables_dir, "sales").select(*spec.SERIES_KEYS, "mt", "salesVolume")
+def _with_step_scores(spark: SparkSession, tables_dir: str, forecasts: DataFrame, by: Sequence[str], first_mt: int) -> DataFrame:
+    """Forecasts from ``first_mt`` on beside what was registered, with the score of each step ahead on each of its rows."""
+    sales = feeds.clean_feed(spark, tables_dir, "sales", names=False)
+    actual = sales.where(F.col("mt") >= first_mt).select(*spec.SERIES_KEYS, "mt", "salesVolume")
     rows = forecasts.join(actual, [*spec.SERIES_KEYS, "mt"])
     pairs = rows.where(F.col("forecastVolum").isNotNull()).select(
         *by, "step", "model", to_count("forecastVolum").cast("double").alias("pred"), F.col("salesVolume").cast("double").alias("actual"))
@@ -45,7 +46,7 @@ def naive_horizon_backtest(spark: SparkSession, tables_dir: str, first_mt: int =
     run_dir = run_dir or new_run_dir(spark, "naive_backtest")
     steps = recursive.run_recursive(spark, _stored_panel(spark, tables_dir, first_mt, run_dir), recursive.seasonal_mean_forecaster,
                                     f"{run_dir}/steps", first_mt=first_mt)
-    return _with_step_scores(spark, tables_dir, steps.select(*spec.SERIES_KEYS, "mt", "step", "forecastVolum"), [])
+    return _with_step_scores(spark, tables_dir, steps.select(*spec.SERIES_KEYS, "mt", "step", "forecastVolum"), [], first_mt)
 
 
 def horizon_backtest(spark: SparkSession, tables_dir: str, both: Sequence[recipes.Recipe] = tuple(recipes.RECIPES.values()),
@@ -62,7 +63,7 @@ def horizon_backtest(spark: SparkSession, tables_dir: str, both: Sequence[recipe
     forecasts = parts[0]
     for part in parts[1:]:
         forecasts = forecasts.unionByName(part)
-    return _with_step_scores(spark, tables_dir, forecasts, ["recipe", "variant"])
+    return _with_step_scores(spark, tables_dir, forecasts, ["recipe", "variant"], first_mt)
 
 
 def backtest_as_known(spark: SparkSession, tables_dir: str, both: Sequence[recipes.Recipe] = tuple(recipes.RECIPES.values()),
