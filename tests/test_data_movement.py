@@ -43,6 +43,18 @@ def test_only_plain_columns_are_shuffled_to_find_winners(spark):
     assert "Aggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_clean_tables_are_written_without_a_second_shuffle(spark, scratch):
+    rows = sales(spark, [(m, m, "2017-02-01") for m in range(1, 13)])
+    rows = feeds.valid_rows(rows.unionByName(rows.withColumn("salesVolume", F.lit(99).cast("long")).where("regMonth = 3")), SALES)
+    clean = feeds.reduce_latest(rows, SALES, SALES.partition_by)
+    plan = plan_of(clean)
+    assert plan.count("Exchange") == 1 and "rangepartitioning(regYear" in plan
+    feeds.write_table(clean, f"{scratch}/clean", SALES.partition_by, gathered=True)
+    back = spark.read.parquet(f"{scratch}/clean")
+    assert len(back.inputFiles()) == 12
+    assert sorted((r.regMonth, r.salesVolume) for r in back.collect()) == [(m, 99 if m == 3 else m) for m in range(1, 13)]
+
+
 def test_panel_moves_no_region_names(spark, small_dir):
     for feed in ("sales", "search"):
         clean = feeds.clean_feed(spark, small_dir, feed, names=False)
