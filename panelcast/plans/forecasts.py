@@ -300,12 +300,16 @@ def update_target_with_forecast(spark: SparkSession, tables_dir: str, recipe: st
 def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per recipe-variant: requests with usable, negative or missing forecasts, and orphans."""
     requests = read_named(spark, tables_dir, "forecast_requests").select("id").distinct()
-    hz = ens.horizon_months(latest_forecasts(spark, tables_dir))
-    tagged = hz.join(requests.withColumn("_req", F.lit(True)), "id", "left")
+    hz = ens.horizon_months(latest_forecasts(spark, tables_dir)).select("id", "recipe", "variant", "forecastVolum")
+    # Dealt by id once: a request's forecasts are then reduced, and matched, where they are.
+    tasks = feeds.tasks_for(read_named(spark, tables_dir, "submitted_forecasts"))
+    per_id = feeds.deal(hz, ["id"], tasks).groupBy("id", "recipe", "variant").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("forecastVolum").alias("_usable"), F.count_if(F.col("forecastVolum") < 0).alias("_negative"))
+    tagged = per_id.join(requests.withColumn("_req", F.lit(True)), "id", "left")
     counts = tagged.groupBy("recipe", "variant").agg(
-        F.count_distinct(F.when(F.col("_req") & F.col("forecastVolum").isNotNull(), F.col("id"))).alias("usable"),
-        F.count_distinct(F.when(F.col("_req") & (F.col("forecastVolum") < 0), F.col("id"))).alias("negative"),
-        F.count(F.when(F.col("_req").isNull(), F.lit(1))).alias("orphan"))
+        F.count_if(F.col("_req") & (F.col("_usable") > 0)).alias("usable"),
+        F.count_if(F.col("_req") & (F.col("_negative") > 0)).alias("negative"),
+        F.sum(F.when(F.col("_req").isNull(), F.col("_rows"))).alias("orphan"))
     n_requests = requests.count()
     pairs = spark.createDataFrame([(r, v) for r in spec.RECIPES for v in spec.VARIANTS], "recipe string, variant string")
     out = pairs.join(counts, ["recipe", "variant"], "left")

@@ -84,3 +84,10 @@ def test_small_dictionaries_are_broadcast_beside_large_ones(spark):
         assert [tuple(r) for r in coded.collect()] == [(0, 1)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_tasks_grow_with_the_rows_to_gather(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(feeds, "ROWS_PER_TASK", 100)
+    rows = feeds.read_named(spark, small_dir, "submitted_forecasts").count()
+    plan = plan_of(feeds.clean_feed(spark, small_dir, "forecasts"))
+    assert f", {1 + rows // 100}), REPARTITION_BY_NUM" in plan
