@@ -340,7 +340,7 @@ def blend_recipe_variants(spark: SparkSession, tables_dir: str, out_dir: str | N
 def stack_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(training rows, wide horizon forecasts by request id) for the linear stack."""
     fc = stored_latest_forecasts(spark, tables_dir)
-    aligned = ens.align_validation(feeds.clean_feed(spark, tables_dir, "sales"), fc)
+    aligned = ens.align_validation(feeds.clean_feed(spark, tables_dir, "sales", names=False), fc)
     train = checkpoint(ens.stack_training_rows(aligned))
     wide = ens.widen_by_id(fc, read_named(spark, tables_dir, "forecast_requests"))
     return train, wide

@@ -127,7 +127,7 @@ def segment_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
     intercept, weights, _ = ens.fit_stack(train)
     values = candidate_forecasts(ens.apply_stack(wide, intercept, weights))
     forecasts = wide.select("id", _one_row_each({k.removeprefix("blend_"): v for k, v in values.items()}, "submission", "forecast"))
-    sales = checkpoint(feeds.clean_feed(spark, tables_dir, "sales"))
+    sales = checkpoint(feeds.clean_feed(spark, tables_dir, "sales", names=False))
     asked = check_requests(feeds.read_named(spark, tables_dir, "forecast_requests"), sales).where("valid").select("id", *spec.SERIES_KEYS, "mt")
     year_ago = sales.select(*spec.SERIES_KEYS, (F.col("mt") + 12).alias("mt"), F.col("salesVolume").alias("year_ago"))
     asked = join_small(asked.join(year_ago, [*spec.SERIES_KEYS, "mt"], "left"),

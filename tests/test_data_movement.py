@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from panelcast.operators import encode as enc
-from panelcast.plans import folds
+from panelcast.plans import folds, forecasts, submissions
 from panelcast.session import path_exists
 from panelcast.sources import feeds
 from panelcast.sources.feeds import SALES
@@ -91,3 +91,12 @@ def test_tasks_grow_with_the_rows_to_gather(spark, small_dir, monkeypatch):
     rows = feeds.read_named(spark, small_dir, "submitted_forecasts").count()
     plan = plan_of(feeds.clean_feed(spark, small_dir, "forecasts"))
     assert f", {1 + rows // 100}), REPARTITION_BY_NUM" in plan
+
+
+def test_outlook_moves_no_region_names(spark, small_dir, monkeypatch):
+    plans = []
+    store = forecasts.checkpoint
+    for module in (forecasts, submissions):
+        monkeypatch.setattr(module, "checkpoint", lambda df: plans.append(plan_of(df)) or store(df))
+    submissions.segment_outlook(spark, small_dir)
+    assert len(plans) == 3 and not any("province" in plan for plan in plans)
