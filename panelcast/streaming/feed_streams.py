@@ -6,10 +6,13 @@ micro-batch with ``foreachBatch``:
 
 * the raw rows are added to a stored clean table (``UpsertStore``), keyed by
   the micro-batch id, so a batch replayed after a restart is recognised and
-  never applied twice; once the landing folder is drained, the table's
-  partitions are rewritten with them;
-* derived tables (totals, enriched rows, scores) are recomputed for the
-  partitions the batch touched only, and replace those partitions.
+  never applied twice;
+* once the landing folder is drained, the table's partitions are rewritten
+  with them, and derived tables (totals, enriched rows, alerts, scores) are
+  recomputed for the partitions that any of the batches touched.
+
+Late rows reach back many periods, so recomputing after every micro-batch would
+read most of the history again each time, for results the next one replaces.
 
 Progress lives in the stream's checkpoint folder; rerunning a job with the
 same folders resumes where it stopped. Late rows are never dropped: a
@@ -29,7 +32,7 @@ from panelcast import spec
 from panelcast.functions.calendar import days_after_month_end
 from panelcast.operators import metrics
 from panelcast.operators.panel import enrich
-from panelcast.session import is_complete, new_run_dir, path_exists
+from panelcast.session import is_complete, list_files, mark, new_run_dir, path_exists
 from panelcast.sources import feeds
 from panelcast.sources.feeds import FORECASTS, SALES, earliest_first, valid_rows
 from panelcast.sources.schemas import FORECASTS_SCHEMA, SALES_SCHEMA
@@ -53,6 +56,19 @@ def run_until_drained(stream: DataFrame, checkpoint_dir: str, on_batch: Callable
     query.awaitTermination()
 
 
+def refresh_touched(store: UpsertStore, root: str, refresh: Callable[[list[tuple]], None]) -> None:
+    """Merge what arrived, then ``refresh`` what derives from the partitions touched since the last refresh that finished."""
+    spark, done = store.spark, f"{root}/_refreshed"
+    last = max((int(name) for name in list_files(spark, done)), default=-1) if path_exists(spark, done) else -1
+    batches = [b for b in store.applied() if b > last]
+    touched = list({values for b in batches for values in store.touched(b)})
+    store.merge()
+    if touched:
+        refresh(touched)
+    if batches:
+        mark(spark, f"{done}/{batches[-1]}")
+
+
 def stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A stream's result table; empty while no valid row has arrived."""
     empty = spark.createDataFrame([], schema)
@@ -87,9 +103,10 @@ TOTALS_SCHEMA = "adcode int, regYear int, regMonth int, total_sales bigint, mode
 
 
 def region_month_totals(clean: DataFrame) -> DataFrame:
+    """Totals of a clean table, which has one row per region, month and model."""
     return clean.groupBy("adcode", "regYear", "regMonth").agg(
         F.sum("salesVolume").cast("bigint").alias("total_sales"),
-        F.count_distinct("model").cast("bigint").alias("models"))
+        F.count("model").cast("bigint").alias("models"))
 
 
 def stream_region_month_totals(spark: SparkSession, landing_dir: str, root: str | None = None,
@@ -99,15 +116,13 @@ def stream_region_month_totals(spark: SparkSession, landing_dir: str, root: str
     store = sales_store(spark, root)
     totals = f"{root}/totals"
 
-    def on_batch(df: DataFrame, bid: int) -> None:
-        store.apply(df, bid)
-        touched = store.touched(bid)
-        if touched:
-            rows = store.read().where(partition_filter(store.partition_by, touched))
-            replace_partitions(region_month_totals(rows), totals, spec.PERIOD_KEYS)
+    def refresh(touched: list[tuple]) -> None:
+        rows = store.read().where(partition_filter(store.partition_by, touched))
+        replace_partitions(region_month_totals(rows), totals, spec.PERIOD_KEYS)
 
-    run_until_drained(read_landing(spark, landing_dir, SALES_SCHEMA, files_per_batch), f"{root}/_stream", on_batch)
-    store.merge()
+    run_until_drained(read_landing(spark, landing_dir, SALES_SCHEMA, files_per_batch), f"{root}/_stream",
+                      lambda df, bid: store.apply(df, bid))
+    refresh_touched(store, root, refresh)
     return stored(spark, totals, TOTALS_SCHEMA)
 
 
