@@ -188,7 +188,7 @@ def stream_enrich_sales(spark: SparkSession, tables_dir: str, landing_dir: str,
                         files_per_batch: int = 1) -> DataFrame:
     """Current registration rows with popularity and comment counts from the clean side tables.
 
-    The side tables are cleaned once and stored by period, so each batch
+    The side tables are cleaned once and stored by period, so each run
     reads only the periods it touched.
     """
     root = root or new_run_dir(spark, "stream_enrich")
@@ -201,19 +201,16 @@ def stream_enrich_sales(spark: SparkSession, tables_dir: str, landing_dir: str,
         sides[feed] = path
     out = f"{root}/enriched"
 
-    def on_batch(df: DataFrame, bid: int) -> None:
-        store.apply(df, bid)
-        touched = store.touched(bid)
-        if not touched:
-            return
+    def refresh(touched: list[tuple]) -> None:
         cond = partition_filter(spec.PERIOD_KEYS, touched)
         sales = store.read().where(cond)
         search = spark.read.parquet(sides["search"]).where(cond)
         replies = spark.read.parquet(sides["replies"]).where(cond)
         replace_partitions(enrich(sales, search, replies).select(*ENRICHED_STREAM_COLUMNS), out, spec.PERIOD_KEYS)
 
-    run_until_drained(read_landing(spark, landing_dir, SALES_SCHEMA, files_per_batch), f"{root}/_stream", on_batch)
-    store.merge()
+    run_until_drained(read_landing(spark, landing_dir, SALES_SCHEMA, files_per_batch), f"{root}/_stream",
+                      lambda df, bid: store.apply(df, bid))
+    refresh_touched(store, root, refresh)
     return stored(spark, out, ENRICHED_STREAM_SCHEMA)
 
 
