@@ -32,7 +32,7 @@ from panelcast import spec
 from panelcast.functions.calendar import days_after_month_end
 from panelcast.operators import metrics
 from panelcast.operators.panel import enrich
-from panelcast.session import is_complete, list_files, mark, new_run_dir, path_exists
+from panelcast.session import is_complete, list_dirs, list_files, mark, new_run_dir, path_exists
 from panelcast.sources import feeds
 from panelcast.sources.feeds import FORECASTS, SALES, earliest_first, valid_rows
 from panelcast.sources.schemas import FORECASTS_SCHEMA, SALES_SCHEMA
@@ -137,9 +137,10 @@ def stream_late_alerts(spark: SparkSession, landing_dir: str, root: str | None =
     """Every valid row arriving more than ``threshold_days`` after its month ended.
 
     ``restated`` is true when a valid row of the same key arrived earlier.
-    The earliest arrival per key is kept in its own store, so the flag sees
-    all earlier batches. Alerts of a batch are written under its id, so a
-    replayed batch rewrites rather than repeats them.
+    The earliest arrival per key is kept in its own store. Late rows are set
+    aside under their batch's id, so a replayed batch rewrites rather than
+    repeats them, and become alerts once the batches that have arrived are in
+    that store.
     """
     root = root or new_run_dir(spark, "stream_late_alerts")
     key = list(spec.SALES_KEY)
@@ -148,25 +149,26 @@ def stream_late_alerts(spark: SparkSession, landing_dir: str, root: str | None =
 
     def on_batch(df: DataFrame, bid: int) -> None:
         rows = valid_rows(df, SALES).select(*key, "salesVolume", "loaded_at")
-        arrivals = rows.select(*key, "loaded_at")
-        periods = [tuple(r) for r in arrivals.select(*spec.PERIOD_KEYS).distinct().collect()]
-        seen = arrivals
-        if periods and first_seen.applied():
-            earlier = first_seen.read().where(partition_filter(spec.PERIOD_KEYS, periods))
-            seen = seen.unionByName(earlier.select(*key, "loaded_at"))
-        earliest = seen.groupBy(*key).agg(F.min("loaded_at").alias("_first"))
         late = rows.withColumn("delay_days_late", delay_days()).where(F.col("delay_days_late") > threshold_days)
-        alerts = (late.join(earliest, key, "left")
-                  .withColumn("restated", F.coalesce(F.col("_first") < F.col("loaded_at"), F.lit(False)))
-                  .select(*ALERT_COLUMNS))
-        alerts.write.mode("overwrite").parquet(f"{root}/alerts/batch={bid}")
-        first_seen.apply(arrivals, bid)
+        late.write.mode("overwrite").parquet(f"{root}/late/batch={bid}")
+        first_seen.apply(rows.select(*key, "loaded_at"), bid)
+
+    def refresh(touched: list[tuple]) -> None:
+        known = set(list_dirs(spark, f"{root}/alerts"))
+        new = [f"{root}/late/{name}" for name in list_dirs(spark, f"{root}/late") if name not in known]
+        if not new:
+            return
+        late = spark.read.schema(late_alert_schema()).option("basePath", f"{root}/late").parquet(*new)
+        earliest = first_seen.read().where(partition_filter(spec.PERIOD_KEYS, touched)).withColumnRenamed("loaded_at", "_first")
+        alerts = (late.drop("restated").join(earliest, key, "left")
+                  .withColumn("restated", F.coalesce(F.col("_first") < F.col("loaded_at"), F.lit(False))))
+        replace_partitions(alerts.select(*ALERT_COLUMNS, "batch"), f"{root}/alerts", ("batch",))
 
     run_until_drained(read_landing(spark, landing_dir, SALES_SCHEMA, files_per_batch), f"{root}/_stream", on_batch)
-    first_seen.merge()
+    refresh_touched(first_seen, root, refresh)
     if not path_exists(spark, f"{root}/alerts"):
         return spark.createDataFrame([], late_alert_schema())
-    return spark.read.schema(late_alert_schema()).parquet(f"{root}/alerts/*").select(*ALERT_COLUMNS)
+    return spark.read.schema(late_alert_schema()).parquet(f"{root}/alerts").select(*ALERT_COLUMNS)
 
 
 def late_alert_schema() -> T.StructType:
