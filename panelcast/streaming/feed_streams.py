@@ -222,7 +222,7 @@ def stream_forecast_scores(spark: SparkSession, tables_dir: str, landing_dir: st
                            files_per_batch: int = 1) -> DataFrame:
     """Per recipe and variant, the validation score over the latest run of every forecast.
 
-    Only the (recipe, variant) pairs a batch touched are rescored.
+    Only the (recipe, variant) pairs with new rows are rescored.
     """
     root = root or new_run_dir(spark, "stream_scores")
     store = UpsertStore.for_feed(spark, f"{root}/forecasts", FORECASTS)
@@ -232,18 +232,16 @@ def stream_forecast_scores(spark: SparkSession, tables_dir: str, landing_dir: st
         sales.where(F.col("mt").between(spec.VALID_FIRST_MT, spec.VALID_LAST_MT)).write.mode("overwrite").parquet(actuals)
     out = f"{root}/scores"
 
-    def on_batch(df: DataFrame, bid: int) -> None:
-        store.apply(df, bid)
-        pairs = sorted({(r, v) for r, v, *_ in store.touched(bid)})
-        if not pairs:
-            return
-        fc = (store.read().where(partition_filter(("recipe", "variant"), pairs))
-              .where(F.col("mt").between(spec.VALID_FIRST_MT, spec.VALID_LAST_MT)))
-        scored = metrics.scored_rows(fc, spark.read.parquet(actuals))
+    def refresh(touched: list[tuple]) -> None:
+        pairs = sorted({(r, v) for r, v, *_ in touched})
+        fc = store.read().where(partition_filter(("recipe", "variant"), pairs))
+        tasks = feeds.tasks_for(fc)
+        fc = fc.where(F.col("mt").between(spec.VALID_FIRST_MT, spec.VALID_LAST_MT))
+        scored = metrics.scored_rows(feeds.deal(fc, spec.SALES_KEY, tasks), spark.read.parquet(actuals))
         scores = metrics.score(metrics.group_nrmse(scored, ["recipe", "variant", "model"]), ["recipe", "variant"])
         replace_partitions(scores, out, ("recipe", "variant"))
 
     run_until_drained(read_landing(spark, landing_dir, FORECASTS_SCHEMA, files_per_batch), f"{root}/_stream",
-                      on_batch)
-    store.merge()
+                      lambda df, bid: store.apply(df, bid))
+    refresh_touched(store, root, refresh)
     return stored(spark, out, "recipe string, variant string, n_models bigint, score double")
