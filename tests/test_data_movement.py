@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from panelcast.operators import encode as enc
-from panelcast.plans import folds, forecasts, submissions
+from panelcast.plans import folds, forecasts, panel, submissions
 from panelcast.session import path_exists
 from panelcast.sources import feeds
 from panelcast.sources.feeds import SALES
@@ -100,3 +100,21 @@ def test_outlook_moves_no_region_names(spark, small_dir, monkeypatch):
         monkeypatch.setattr(module, "checkpoint", lambda df: plans.append(plan_of(df)) or store(df))
     submissions.segment_outlook(spark, small_dir)
     assert len(plans) == 3 and not any("province" in plan for plan in plans)
+
+
+def test_feeds_are_shuffled_once_for_the_panel(spark, small_dir, monkeypatch):
+    plans, store = [], panel.checkpoint
+    monkeypatch.setattr(panel, "checkpoint", lambda df: plans.append(plan_of(df)) or store(df))
+    large_tables = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.requireAllClusterKeysForCoPartition": "true"}
+    before = {name: spark.conf.get(name) for name in large_tables}
+    try:
+        for name, value in large_tables.items():
+            spark.conf.set(name, value)
+        stored = panel.stored_enriched(spark, small_dir)
+        assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(plans) == 1 and plans[0].count("Exchange") == 3
+    expected = panel.build_enriched(spark, small_dir, names=False)
+    assert stored.exceptAll(expected).isEmpty() and stored.count() == expected.count()
