@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from panelcast.operators import encode as enc
-from panelcast.plans import folds, forecasts, panel, submissions
+from panelcast.operators import features as feat
+from panelcast.plans import features, folds, forecasts, panel, submissions
 from panelcast.session import path_exists
 from panelcast.sources import feeds
 from panelcast.sources.feeds import SALES
@@ -118,3 +119,15 @@ def test_feeds_are_shuffled_once_for_the_panel(spark, small_dir, monkeypatch):
     assert len(plans) == 1 and plans[0].count("Exchange") == 3
     expected = panel.build_enriched(spark, small_dir, names=False)
     assert stored.exceptAll(expected).isEmpty() and stored.count() == expected.count()
+
+
+def test_covariates_are_extrapolated_from_the_months_they_need(spark, small_dir, monkeypatch):
+    months, extrapolate = set(), feat.extrapolate_yoy
+
+    def seen(df, **options):
+        months.update(r.mt for r in df.select("mt").distinct().collect())
+        return extrapolate(df, **options)
+
+    monkeypatch.setattr(feat, "extrapolate_yoy", seen)
+    features.extrapolate_covariates(spark, small_dir)
+    assert months == {*range(1, 5), *range(13, 17), *range(25, 29)}
