@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from panelcast import spec
 from panelcast.operators import encode as enc
 from panelcast.operators import features as feat
-from panelcast.plans import features, folds, forecasts, panel, submissions
+from panelcast.plans import features, folds, forecasts, panel, recipes, submissions
 from panelcast.session import path_exists
 from panelcast.sources import feeds
 from panelcast.sources.feeds import SALES
@@ -131,3 +133,13 @@ def test_covariates_are_extrapolated_from_the_months_they_need(spark, small_dir,
     monkeypatch.setattr(feat, "extrapolate_yoy", seen)
     features.extrapolate_covariates(spark, small_dir)
     assert months == {*range(1, 5), *range(13, 17), *range(25, 29)}
+
+
+@pytest.mark.parametrize("recipe", [recipes.RECIPE_A, recipes.RECIPE_B], ids=["a", "b"])
+def test_features_of_some_months_equal_those_of_the_whole_table(spark, small_dir, recipe):
+    rows = panel.checkpoint(panel.build_panel(spark, small_dir))
+    whole, levels = recipes.static_features(rows, recipe)
+    some, some_levels = recipes.static_features(rows, recipe, months=spec.HORIZON_MTS)
+    expected = whole.where(F.col("mt") >= spec.HORIZON_FIRST_MT)
+    assert some_levels == levels
+    assert some.count() == expected.count() > 0 and some.exceptAll(expected).isEmpty()
